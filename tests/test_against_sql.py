@@ -3,7 +3,7 @@
 import pytest
 
 from tickerflow.expected_sql import all_expected_sql
-from tickerflow.plans import alert_jobs, daily_jobs, market_jobs, screen_jobs
+from tickerflow.plans import alert_jobs, daily_jobs, market_jobs, screen_jobs, storage_jobs
 from tests.compare import assert_same, duck
 
 MODULES = [screen_jobs, daily_jobs, market_jobs, alert_jobs]
@@ -37,3 +37,11 @@ def test_job_matches_sql(spark, sf_small, con, name):
 @pytest.mark.parametrize("name", BATCH)
 def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same(job_for(name)(spark, odd_dir), duck(odd_dir), SQL[name], rel=1e-6)
+
+
+@pytest.mark.parametrize(
+    "name", ["history_refresh", "daily_extract", "bar_quality_check", "screen_backfill", "screen_forward_returns",
+             "screen_membership_changes"],
+)
+def test_writing_job_matches_sql(spark, sf_small, con, name):
+    assert_same(getattr(storage_jobs, name)(spark, sf_small), con, SQL[name], rel=1e-6)
