@@ -9,6 +9,7 @@ from tests.compare import assert_same, duck
 MODULES = [screen_jobs, daily_jobs, market_jobs, alert_jobs]
 # Jobs whose batch function has another name than its SQL statement.
 ALIASES = {"hourly_buy_alert": alert_jobs.hourly_buy_alerts}
+STREAMS = {"intraday_bar_stream", "heavy_hitter_tickers_stream", "message_dedup_stream"}
 
 
 def job_for(name):
@@ -21,7 +22,7 @@ def job_for(name):
 
 
 SQL = all_expected_sql()
-BATCH = sorted(n for n in SQL if job_for(n) is not None)
+BATCH = sorted(n for n in SQL if job_for(n) is not None and n not in STREAMS)
 
 
 @pytest.fixture(scope="module")

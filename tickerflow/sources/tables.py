@@ -85,8 +85,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read a stored table as a file stream, in file order, under its declared schema."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
+    """Read a stored table as a file stream, in file order, under its declared schema.
+
+    The table may be one file or a folder of files; a glob with the folder
+    as base path covers both, and new files are picked up as they land.
+    """
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("basePath", root.rstrip("/"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(root, name))
+    return reader.parquet(table_path(root, name) + "*")
