@@ -46,3 +46,13 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
 )
 def test_writing_job_matches_sql(spark, sf_small, con, name):
     assert_same(getattr(storage_jobs, name)(spark, sf_small), con, SQL[name], rel=1e-6)
+
+
+def test_return_correlation_pairs_blocked_matches_sql(spark, sf_small, con):
+    from tickerflow.operators import analytics, correlation
+    from tickerflow.operators.bars import closes
+    from tickerflow.sources.tables import read_table
+
+    rets = analytics.daily_returns(closes(read_table(spark, sf_small, "daily_bars")))
+    got = correlation.return_correlation_pairs(rets, 5, 60, block_size=4)
+    assert_same(got, con, SQL["return_correlation_pairs"], rel=1e-7)

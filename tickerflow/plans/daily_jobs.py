@@ -98,3 +98,9 @@ def tick_hourly_buy_alerts(spark: SparkSession, root: str, watchlist: str = DEFA
     return first.select(
         "snapshot_ts", "b.ticker", "b.price", "b.macd_signal", alert_text("b.ticker", "b.price", "b.macd_signal").alias("alert_text")
     )
+
+
+def return_correlation_pairs(spark: SparkSession, root: str) -> DataFrame:
+    from tickerflow.operators.correlation import return_correlation_pairs as top_partners
+
+    return top_partners(analytics.daily_returns(_closes(spark, root)), k=5, min_common=60)
