@@ -54,12 +54,16 @@ def utc_month(ts: Column | str) -> Column:
 
 
 def parse_exchange_time(text: Column | str) -> Column:
-    """Read ``yyyy-MM-dd HH:mm:ss`` text as exchange local time; null if it does not parse."""
-    pattern = r"^\s*(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\s*$"
-    t = _col(text)
-    parts = [F.regexp_extract(t, pattern, i).cast("int") for i in range(1, 7)]
-    stamp = F.try_make_timestamp(*parts[:5], parts[5].cast("decimal(16,6)"), F.lit(EXCHANGE_ZONE))
-    return F.when(t.rlike(pattern), stamp)
+    """Read ``yyyy-MM-dd HH:mm:ss`` text as exchange local time; null if it does not parse.
+
+    One pattern check, then fixed-width fields; try_make_timestamp turns an
+    impossible date (month 13) into null rather than an error.
+    """
+    t = F.trim(_col(text))
+    fields = [F.substring(t, start, length).cast("int") for start, length in ((1, 4), (6, 2), (9, 2), (12, 2), (15, 2))]
+    seconds = F.substring(t, 18, 2).cast("decimal(16,6)")
+    stamp = F.try_make_timestamp(*fields, seconds, F.lit(EXCHANGE_ZONE))
+    return F.when(t.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), stamp)
 
 
 def format_exchange_time(ts: Column | str) -> Column:
@@ -82,10 +86,11 @@ def format_exchange_time(ts: Column | str) -> Column:
 def trade_order_key(ts: Column | str = "ts", trade_id: Column | str = "trade_id") -> Column:
     """An exact sort key for trades ordered by (ts, trade_id), as one DECIMAL(38, 0).
 
-    key = micros(ts) * 10^20 + (trade_id + 2^63), which orders exactly like the
-    pair for any sign. A single numeric key keeps min_by / max_by in a hash
-    aggregate; a struct key would force a sort-based aggregate.
+    key = micros(ts) * 10^20 + trade_id. Any two trade ids differ by less
+    than 10^20, so the key orders exactly like the pair, whatever the signs.
+    A single numeric key keeps min_by / max_by in a hash aggregate; a struct
+    key would force a sort-based aggregate.
     """
-    micros = F.unix_micros(_col(ts)).cast("decimal(38,0)")
-    shifted = _col(trade_id).cast("decimal(38,0)") + F.lit(str(2**63)).cast("decimal(38,0)")
-    return (micros * F.lit(str(10**20)).cast("decimal(38,0)") + shifted).cast("decimal(38,0)")
+    dec = "decimal(38,0)"
+    micros = F.unix_micros(_col(ts)).cast(dec)
+    return (micros * F.lit(str(10**20)).cast(dec) + _col(trade_id).cast(dec)).cast(dec)
