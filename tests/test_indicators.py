@@ -98,3 +98,34 @@ def test_indicator_board_is_latest_bar(spark, sf_small):
     board = {r["ticker"]: r for r in indicators.indicator_board(bars).collect()}
     latest = {r["ticker"]: r["m"] for r in bars.groupBy("ticker").agg({"time": "max"}).withColumnRenamed("max(time)", "m").collect()}
     assert {t: r["time"] for t, r in board.items()} == latest
+
+
+def test_hourly_board_and_tick_alerts_match_loops(spark, sf_small):
+    from tickerflow.plans import daily_jobs, screen_jobs
+
+    hourly = screen_jobs.hourly_bars_from_ticks(spark, sf_small).collect()
+    series = {}
+    for r in hourly:
+        series.setdefault(r["ticker"], []).append((r["bar_start"], r["close"]))
+    expect = {}
+    for ticker, rows in series.items():
+        rows.sort()
+        c = [x for _, x in rows]
+        line = [a - b for a, b in zip(_ema_loop(c, 12), _ema_loop(c, 26))]
+        sig = _ema_loop(line, 9)
+        for i, (ts, close) in enumerate(rows):
+            h = line[i] - sig[i]
+            expect[(ticker, ts)] = (close, h, None if i < 33 else ("Buy" if h > 0 else "Sell" if h < 0 else "Neutral"))
+    board = daily_jobs.hourly_board_from_ticks(spark, sf_small).collect()
+    assert len(board) == len(expect)
+    for r in board:
+        close, h, label = expect[(r["ticker"], r["snapshot_ts"])]
+        assert r["price"] == close and r["macd_signal"] == label
+        assert r["macd_hist"] == pytest.approx(h, rel=1e-9, abs=1e-9)
+    watch = ["TLN", "KVB", "DMR", "QAC", "HXQ", "BZS"]
+    firsts = {}
+    for (ticker, ts), (close, _, label) in sorted(expect.items(), key=lambda kv: (kv[0][1], watch.index(kv[0][0]) if kv[0][0] in watch else 99)):
+        if ticker in watch and label == "Buy" and ts not in firsts:
+            firsts[ts] = (ticker, close)
+    alerts = {r["snapshot_ts"]: (r["ticker"], r["price"]) for r in daily_jobs.tick_hourly_buy_alerts(spark, sf_small).collect()}
+    assert alerts == firsts

@@ -34,7 +34,7 @@ def screen_backfill(
     anchor = anchor_column(daily_bars)
     bars = bars.where(F.col("time") >= F.date_sub(anchor, lookback_days - 1 + days))
     # At most lookback_days dates, one row each: a bounded side, safe to broadcast.
-    dates = F.broadcast(screen_dates(latest_fetch_bars(daily_bars).select("time"), lookback_days))
+    dates = F.broadcast(screen_dates(daily_bars.select("time"), lookback_days))
     expanded = bars.withColumn("D", F.explode(F.sequence(F.col("time"), F.date_add(F.col("time"), days))))
     expanded = expanded.join(dates, "D", "left_semi")
     w = Window.partitionBy("D", "ticker").orderBy("time").rowsBetween(1 - n, 0)
@@ -78,17 +78,31 @@ def screen_forward_returns(picks: DataFrame, daily_bars: DataFrame, horizon: int
 def membership_changes(history: DataFrame, dates: DataFrame) -> DataFrame:
     """Tickers that entered or left the screen between consecutive screen dates.
 
-    The date list is bounded by the calendar, so numbering it in one window
-    is cheap; the changes are two anti joins on (date, ticker).
+    The history is read once: each pick emits itself on its own date and a
+    shifted copy on the next screen date, and one grouped pass per
+    (date, ticker) sees whether the ticker was there then, before, or both.
+    The date list is bounded by the calendar, so it is numbered in one window
+    and broadcast.
     """
-    ordered = dates.select("D").withColumn("P", F.lag("D").over(Window.orderBy("D")))
-    pairs = ordered.where(F.col("P").isNotNull())
-    hist = history.select(F.col("time").alias("D"), "ticker")
-    prev = history.select(F.col("time").alias("P"), "ticker")
-    entered = hist.join(pairs, "D").join(prev, ["P", "ticker"], "left_anti").select(
-        F.col("D").alias("time"), "ticker", F.lit("entered").alias("change")
+    pairs = dates.select("D").withColumn("N", F.lead("D").over(Window.orderBy("D")))
+    firsts = dates.agg(F.min("D").alias("_first"))
+    marks = history.select(F.col("time").alias("D"), "ticker").join(F.broadcast(pairs), "D")
+    both = marks.select(
+        "ticker",
+        F.explode(
+            F.array(
+                F.struct(F.col("D").alias("time"), F.lit(1).alias("now"), F.lit(0).alias("before")),
+                F.struct(F.col("N").alias("time"), F.lit(0).alias("now"), F.lit(1).alias("before")),
+            )
+        ).alias("m"),
+    ).select("ticker", "m.*").where(F.col("time").isNotNull())
+    flags = both.groupBy("time", "ticker").agg(F.max("now").alias("now"), F.max("before").alias("before"))
+    change = F.when((F.col("now") == 1) & (F.col("before") == 0), "entered").when(
+        (F.col("now") == 0) & (F.col("before") == 1), "left"
     )
-    left = prev.join(pairs, "P").join(hist, ["D", "ticker"], "left_anti").select(
-        F.col("D").alias("time"), "ticker", F.lit("left").alias("change")
+    first_date = firsts.scalar()
+    return (
+        flags.withColumn("change", change)
+        .where(F.col("change").isNotNull() & (F.col("time") > first_date))
+        .select("time", "ticker", "change")
     )
-    return entered.unionByName(left)

@@ -100,7 +100,8 @@ def latest_quotes(ticks: DataFrame) -> DataFrame:
         F.max_by("size", "_k").alias("matched_volume"),
         F.max_by("ts", "_k").alias("last_ts"),
     )
-    latest_day = t.agg(F.max("day")).scalar()
+    # The latest trading day does not depend on replays: take it from the raw ts column.
+    latest_day = ticks.agg(F.max(exchange_day("ts"))).scalar()
     w = Window.partitionBy("ticker").orderBy("day")
     return (
         last.withColumn("reference_price", F.lag("matched_price").over(w))

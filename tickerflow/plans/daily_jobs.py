@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.text import DEFAULT_WATCHLIST, alert_text
 from tickerflow.operators import analytics, indicators
+from tickerflow.operators.board import first_per_group
 from tickerflow.operators.bars import closes, hourly_bars_from_ticks, latest_fetch_bars
 from tickerflow.sources.tables import read_table
 
@@ -94,9 +95,9 @@ def tick_hourly_buy_alerts(spark: SparkSession, root: str, watchlist: str = DEFA
     ticks = read_table(spark, root, "trade_ticks").where(F.col("ticker").isin(items))
     board = indicators.hourly_macd_board(hourly_bars_from_ticks(ticks))
     buys = board.where(F.col("macd_signal") == "Buy").withColumn("watch_pos", pos)
-    first = buys.groupBy("snapshot_ts").agg(F.min_by(F.struct("ticker", "price", "macd_signal"), "watch_pos").alias("b"))
+    first = first_per_group(buys, ["snapshot_ts"], ["watch_pos"])
     return first.select(
-        "snapshot_ts", "b.ticker", "b.price", "b.macd_signal", alert_text("b.ticker", "b.price", "b.macd_signal").alias("alert_text")
+        "snapshot_ts", "ticker", "price", "macd_signal", alert_text("ticker", "price", "macd_signal").alias("alert_text")
     )
 
 

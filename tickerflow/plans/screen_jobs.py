@@ -7,7 +7,9 @@ needs under declared schemas and returns one lazy DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickerflow.functions.timecols import exchange_day
 from tickerflow.operators import bars as bar_ops
 from tickerflow.operators import screen
 from tickerflow.sources.tables import read_table
@@ -68,20 +70,29 @@ def hourly_bars_from_ticks(spark: SparkSession, root: str) -> DataFrame:
     return bar_ops.hourly_bars_from_ticks(read_table(spark, root, "trade_ticks"))
 
 
+def _tick_screen_input(spark: SparkSession, root: str, days: int = 90, n: int = 20):
+    """Bars built from trades in the trailing range, with their n-bar average.
+
+    The anchor (latest bar date) is the latest trade day, read from the raw
+    ts column, so the subquery scans one column instead of rebuilding bars.
+    The date filter is on the trade day, so it runs before any shuffle.
+    """
+    ticks = read_table(spark, root, "trade_ticks")
+    anchor = ticks.agg(F.max(exchange_day("ts"))).scalar()
+    in_range = exchange_day("ts").between(F.date_sub(anchor, days), anchor)
+    bars = bar_ops.bars_from_ticks(ticks.where(in_range))
+    averaged = screen.moving_average(bars, n, out="ma20").where("ma20 IS NOT NULL")
+    return averaged, anchor
+
+
 def tick_stable_stock_screen(spark: SparkSession, root: str) -> DataFrame:
     """The correlation screen on bars built from trades; those bars are already unique."""
-    bars = bar_ops.bars_from_ticks(read_table(spark, root, "trade_ticks"))
-    stats = screen.average_close_correlation(
-        screen.moving_average(screen.trailing_range(bars, 90), 20, out="ma20").where("ma20 IS NOT NULL")
-    )
-    return screen.screen_result(screen.correlation_band(stats), screen.anchor_column(bars))
+    averaged, anchor = _tick_screen_input(spark, root)
+    stats = screen.average_close_correlation(averaged)
+    return screen.screen_result(screen.correlation_band(stats), anchor)
 
 
 def tick_uptrend_screen(spark: SparkSession, root: str) -> DataFrame:
-    bars = bar_ops.bars_from_ticks(read_table(spark, root, "trade_ticks"))
-    trend = screen.average_trend(
-        screen.moving_average(screen.trailing_range(bars, 90), 20, out="ma20").where("ma20 IS NOT NULL")
-    )
-    return trend.where("slope > 0 AND r2 >= 0").select(
-        "ticker", "slope", "intercept", "r2", screen.anchor_column(bars).alias("time")
-    )
+    averaged, anchor = _tick_screen_input(spark, root)
+    trend = screen.average_trend(averaged)
+    return trend.where("slope > 0 AND r2 >= 0").select("ticker", "slope", "intercept", "r2", anchor.alias("time"))
