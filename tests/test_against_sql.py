@@ -9,7 +9,8 @@ from tests.compare import assert_same, duck
 MODULES = [screen_jobs, daily_jobs, market_jobs, alert_jobs]
 # Jobs whose batch function has another name than its SQL statement.
 ALIASES = {"hourly_buy_alert": alert_jobs.hourly_buy_alerts}
-STREAMS = {"intraday_bar_stream", "heavy_hitter_tickers_stream", "message_dedup_stream"}
+STREAMS = {"intraday_bar_stream", "heavy_hitter_tickers_stream", "message_dedup_stream", "quote_ingest_stream",
+           "reject_counts_by_hour", "current_quote_upsert", "hourly_subscriber_quotes"}
 
 
 def job_for(name):
