@@ -42,7 +42,7 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["history_refresh", "daily_extract", "bar_quality_check", "screen_backfill", "screen_forward_returns",
+    "name", ["history_refresh", "daily_extract", "bar_quality_check", "screen_backfill", "screen_forward_returns", "screen_hit_rate",
              "screen_membership_changes"],
 )
 def test_writing_job_matches_sql(spark, sf_small, con, name):

@@ -106,3 +106,15 @@ def membership_changes(history: DataFrame, dates: DataFrame) -> DataFrame:
         .where(F.col("change").isNotNull() & (F.col("time") > first_date))
         .select("time", "ticker", "change")
     )
+
+
+def screen_hit_rate(forward: DataFrame) -> DataFrame:
+    """Per screen date: picks, picks with a complete forward window, winners, hit rate and mean return."""
+    done = F.col("fwd_ret").isNotNull()
+    out = forward.groupBy("time").agg(
+        F.count(F.lit(1)).alias("n_picks"),
+        F.count_if(done).alias("n_complete"),
+        F.count_if(F.col("fwd_ret") > 0).alias("n_positive"),
+        F.avg("fwd_ret").alias("avg_fwd_ret"),
+    )
+    return out.withColumn("hit_rate", F.try_divide(F.col("n_positive"), F.col("n_complete")))
