@@ -79,7 +79,7 @@ def _top_partners(left: pd.DataFrame, right: pd.DataFrame, k: int, min_common: i
 
 
 def return_correlation_pairs(
-    returns: DataFrame, k: int = 5, min_common: int = 60, block_size: int = 128
+    returns: DataFrame, k: int = 5, min_common: int = 60, block_size: int = 512
 ) -> DataFrame:
     """For every ticker, the k partners whose daily returns correlate most with its own.
 
