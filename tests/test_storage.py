@@ -131,3 +131,28 @@ def test_fetch_isolates_a_failing_ticker(spark):
     bars, errors = split_fetched(fetched)
     assert sorted({r["ticker"] for r in bars.collect()}) == ["AAA", "CCC"] and bars.count() == 4
     assert [(r["ticker"], r["error"]) for r in errors.collect()] == [("BAD", "RuntimeError: feed timeout")]
+
+
+def test_outbox_appends_each_key_once(spark, scratch):
+    ts = dt.datetime(2025, 11, 14, 3, 0)
+    schema = "snapshot_ts TIMESTAMP, subscriber_id BIGINT, chat_id BIGINT, alert_text STRING"
+    first = spark.createDataFrame([(ts, 1, 10, "a"), (ts, 1, 10, "a"), (ts, 2, 20, "a")], schema)
+    path = f"{scratch}/outbox"
+    assert storage.append_once(spark, first, path, ["snapshot_ts", "subscriber_id"], "snapshot_ts") == 2
+    later = ts + dt.timedelta(hours=1)
+    second = spark.createDataFrame([(ts, 2, 20, "a"), (later, 2, 20, "b"), (ts, 3, 30, "a")], schema)
+    assert storage.append_once(spark, second, path, ["snapshot_ts", "subscriber_id"], "snapshot_ts") == 2
+    assert storage.append_once(spark, second, path, ["snapshot_ts", "subscriber_id"], "snapshot_ts") == 0
+    keys = sorted((r["snapshot_ts"], r["subscriber_id"]) for r in spark.read.parquet(path).collect())
+    assert keys == [(ts, 1), (ts, 2), (ts, 3), (later, 2)]
+
+
+def test_alert_fanout_rerun_sends_nothing_twice(spark, sf_small, scratch):
+    from tickerflow.plans import alert_jobs
+
+    outbox = f"{scratch}/fanout"
+    added = alert_jobs.deliver_alert_fanout(spark, sf_small, outbox)
+    assert added > 0
+    assert alert_jobs.deliver_alert_fanout(spark, sf_small, outbox) == 0
+    sent = spark.read.parquet(outbox)
+    assert sent.count() == added == sent.select("snapshot_ts", "subscriber_id").distinct().count()

@@ -173,3 +173,28 @@ def write_bar_table(bars: DataFrame, table_path: str) -> None:
 
 def read_bar_table(spark: SparkSession, table_path: str) -> DataFrame:
     return spark.read.parquet(table_path).select(*BAR_COLUMNS, "fetched_on")
+
+
+def append_once(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], day_of: str) -> int:
+    """Append to an outbox the rows whose key it does not hold yet; returns how many were appended.
+
+    The outbox is partitioned by the UTC day of the ``day_of`` timestamp, so
+    checking what was sent reads only the days the new rows fall on (the
+    distinct days are bounded by the calendar and broadcast). Rows repeated
+    within the input collapse first, so a key lands once however often a
+    run is repeated.
+    """
+    checkpoint_root(spark)
+    fresh = rows.dropDuplicates(keys).withColumn("day", F.to_date(F.col(day_of)))
+    try:
+        sent = spark.read.parquet(path)
+    except Exception:
+        sent = None
+    if sent is not None:
+        days = F.broadcast(fresh.select("day").distinct())
+        earlier = sent.join(days, "day", "left_semi").select("day", *keys)
+        fresh = fresh.join(earlier, ["day", *keys], "left_anti")
+    # Checkpointed so the write below never reads the folder it appends to.
+    fresh = fresh.checkpoint()
+    fresh.write.mode("append").partitionBy("day").parquet(path)
+    return fresh.count()

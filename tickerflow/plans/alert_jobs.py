@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickerflow.functions.text import DEFAULT_WATCHLIST
 from tickerflow.operators import board as board_ops
-from tickerflow.operators import depth, subscribers
+from tickerflow.operators import depth, storage, subscribers
 from tickerflow.operators.screen import stable_stock_screen
+from tickerflow.session import work_dir
 from tickerflow.sources.tables import read_table
 
 
@@ -53,11 +54,30 @@ def approx_subscriber_counts(spark: SparkSession, root: str) -> DataFrame:
     return subscribers.approx_subscriber_counts(read_table(spark, root, "subscriptions"))
 
 
-def subscriber_alert_fanout(spark: SparkSession, root: str) -> DataFrame:
+FANOUT_KEYS = ["snapshot_ts", "subscriber_id"]
+FANOUT_OUTBOX_SCHEMA = (
+    "snapshot_ts TIMESTAMP, subscriber_id BIGINT, ticker STRING, chat_id BIGINT, alert_text STRING, day DATE"
+)
+
+
+def deliver_alert_fanout(spark: SparkSession, root: str, outbox: str) -> int:
+    """Fan the hourly alerts out to subscribers' chats and append them to the outbox at `outbox`.
+
+    A (snapshot_ts, subscriber_id) already in the outbox is not appended
+    again, so rerunning the job sends nothing twice. Returns the rows added.
+    """
     alerts = board_ops.hourly_buy_alerts(_board(spark, root), DEFAULT_WATCHLIST)
-    return subscribers.alert_fanout(
+    rows = subscribers.alert_fanout(
         alerts, read_table(spark, root, "subscriptions"), read_table(spark, root, "subscribers")
     )
+    return storage.append_once(spark, rows, outbox, FANOUT_KEYS, "snapshot_ts")
+
+
+def subscriber_alert_fanout(spark: SparkSession, root: str) -> DataFrame:
+    """Deliver every alert into a fresh outbox and return the outbox's rows."""
+    outbox = work_dir(spark, "fanout_outbox")
+    deliver_alert_fanout(spark, root, outbox)
+    return spark.read.schema(FANOUT_OUTBOX_SCHEMA).parquet(outbox).select(*FANOUT_KEYS, "ticker", "chat_id", "alert_text")
 
 
 def subscriber_screen_digest(spark: SparkSession, root: str) -> DataFrame:
