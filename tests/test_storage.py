@@ -68,7 +68,7 @@ def test_merge_counts_and_is_repeatable(spark, scratch):
     source = _bars(spark, [(AS_OF, 11, "A", newer), (AS_OF, 11, "A", newer), (newer, 30, "B", newer)])
     assert storage.merge_bars(spark, path, source) == {"inserted": 1, "replaced": 1, "unchanged": 2}
     first = sorted(tuple(r) for r in storage.read_bar_table(spark, path).collect())
-    assert storage.merge_bars(spark, path, source) == {"inserted": 0, "replaced": 2, "unchanged": 2}
+    assert storage.merge_bars(spark, path, source) == {"inserted": 0, "replaced": 0, "unchanged": 4}
     assert sorted(tuple(r) for r in storage.read_bar_table(spark, path).collect()) == first
     assert {(r["ticker"], r["close"]) for r in storage.read_bar_table(spark, path).collect()} == {
         ("A", 11.0), ("B", 20.0), ("B", 30.0), ("C", 5.0)

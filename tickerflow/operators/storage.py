@@ -132,6 +132,8 @@ def merge_bars(spark: SparkSession, table_path: str, source: DataFrame) -> dict[
     Only the months the source touches are read and rewritten (dynamic
     partition overwrite). A source row replaces the table row with the same
     (ticker, time), nulls included; new keys are inserted; other rows stay.
+    A source row equal to the stored row in every column counts as
+    unchanged, so repeating a merge reports no replacements.
     The merged months are checkpointed before the write, so the write never
     reads the files it replaces. Returns counts of inserted, replaced and
     unchanged rows.
@@ -146,7 +148,15 @@ def merge_bars(spark: SparkSession, table_path: str, source: DataFrame) -> dict[
     s = src.select(*[F.col(c).alias(f"s_{c}") for c in [*cols, "month"]], F.lit(True).alias("_src"))
     joined = t.join(s, (F.col("t_ticker") == F.col("s_ticker")) & (F.col("t_time") == F.col("s_time")), "full_outer")
     from_src = F.col("_src").isNotNull()
-    action = F.when(~from_src, "unchanged").when(F.col("t_ticker").isNull(), "inserted").otherwise("replaced")
+    same = F.lit(True)
+    for c in cols:
+        same = same & F.col(f"t_{c}").eqNullSafe(F.col(f"s_{c}"))
+    action = (
+        F.when(~from_src, "unchanged")
+        .when(F.col("t_ticker").isNull(), "inserted")
+        .when(same, "unchanged")
+        .otherwise("replaced")
+    )
     merged = joined.select(
         *[F.when(from_src, F.col(f"s_{c}")).otherwise(F.col(f"t_{c}")).alias(c) for c in [*cols, "month"]],
         action.alias("action"),
