@@ -41,14 +41,22 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
     assert_same(job_for(name)(spark, odd_dir), duck(odd_dir), SQL[name], rel=1e-6)
 
 
-@pytest.mark.parametrize(
-    "name", ["history_refresh", "daily_extract", "bar_quality_check", "screen_backfill", "screen_forward_returns", "screen_hit_rate",
-             "screen_membership_changes"],
-)
+WRITING_JOBS = [
+    "history_refresh", "daily_extract", "bar_quality_check", "screen_backfill", "screen_forward_returns", "screen_hit_rate",
+    "screen_membership_changes",
+]
+
+
+@pytest.mark.parametrize("name", WRITING_JOBS)
 def test_writing_job_matches_sql(spark, sf_small, con, name):
     assert_same(getattr(storage_jobs, name)(spark, sf_small), con, SQL[name], rel=1e-6)
 
 
+@pytest.mark.parametrize("name", WRITING_JOBS)
+def test_writing_job_matches_sql_on_odd_rows(spark, odd_dir, name):
+    assert_same(getattr(storage_jobs, name)(spark, odd_dir), duck(odd_dir), SQL[name], rel=1e-6)
+
+
 def test_return_correlation_pairs_blocked_matches_sql(spark, sf_small, con):
     from tickerflow.operators import analytics, correlation
     from tickerflow.operators.bars import closes
