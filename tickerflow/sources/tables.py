@@ -84,13 +84,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def stream_table(spark: SparkSession, root: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+# Default bound on the input of one micro-batch. A backlog then runs as a
+# sequence of bounded batches: the watermark advances between them, so
+# dedup and window state is evicted as the stream goes instead of holding
+# the whole backlog at once. Raise it for a large cluster.
+BATCH_BYTES = 8 << 30
+
+
+def stream_table(
+    spark: SparkSession,
+    root: str,
+    name: str,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int = BATCH_BYTES,
+) -> DataFrame:
     """Read a stored table as a file stream, in file order, under its declared schema.
 
     The table may be one file or a folder of files; a glob with the folder
     as base path covers both, and new files are picked up as they land.
+    Each micro-batch takes at most `files_per_batch` files when given, and
+    otherwise files up to about `bytes_per_batch` bytes (always at least one).
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("basePath", root.rstrip("/"))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(table_path(root, name) + "*")
