@@ -156,3 +156,18 @@ def test_alert_fanout_rerun_sends_nothing_twice(spark, sf_small, scratch):
     assert alert_jobs.deliver_alert_fanout(spark, sf_small, outbox) == 0
     sent = spark.read.parquet(outbox)
     assert sent.count() == added == sent.select("snapshot_ts", "subscriber_id").distinct().count()
+
+
+def test_daily_screen_run_appends_or_replaces_its_date(spark, sf_small, scratch):
+    from tickerflow.plans import screen_jobs, storage_jobs
+
+    screen = screen_jobs.stable_stock_screen(spark, sf_small)
+    n = screen.count()
+    assert n > 0
+    history = f"{scratch}/screens"
+    assert storage_jobs.daily_screen_run(spark, sf_small, history).count() == n
+    assert storage_jobs.daily_screen_run(spark, sf_small, history).count() == 2 * n
+    replaced = f"{scratch}/replaced"
+    storage_jobs.daily_screen_run(spark, sf_small, replaced, replace_date=True)
+    got = storage_jobs.daily_screen_run(spark, sf_small, replaced, replace_date=True)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in screen.collect())
