@@ -171,3 +171,15 @@ def test_daily_screen_run_appends_or_replaces_its_date(spark, sf_small, scratch)
     storage_jobs.daily_screen_run(spark, sf_small, replaced, replace_date=True)
     got = storage_jobs.daily_screen_run(spark, sf_small, replaced, replace_date=True)
     assert sorted(tuple(r) for r in got.collect()) == sorted(tuple(r) for r in screen.collect())
+
+
+@pytest.mark.parametrize("tables", ["sf_small", "odd_dir"])
+def test_quality_split_keeps_every_input_row(spark, tables, request):
+    from tickerflow.operators.analytics import split_bar_quality
+
+    root = request.getfixturevalue(tables)
+    bars = spark.read.schema(TABLE_SCHEMAS["daily_bars"]).parquet(f"{root}/daily_bars.parquet")
+    clean, quarantine = split_bar_quality(bars)
+    both = clean.unionByName(quarantine.drop("reason"))
+    assert sorted(map(tuple, both.collect()), key=repr) == sorted(map(tuple, bars.collect()), key=repr)
+    assert quarantine.where("reason IS NULL").count() == 0
