@@ -47,10 +47,15 @@ def _fetch_partition(fetch: Fetch, start: dt.date, end: dt.date):
 def fetch_by_ticker(
     universe: DataFrame, fetch: Fetch, start: dt.date, end: dt.date, partitions: int | None = None
 ) -> DataFrame:
-    """Bars from the service for every ticker of the universe, plus one error row per failed ticker."""
-    tickers = universe.select("ticker").distinct()
-    if partitions:
-        tickers = tickers.repartition(partitions, "ticker")
+    """Bars from the service for every ticker of the universe, plus one error row per failed ticker.
+
+    The tickers are spread over `partitions` tasks (default: the cluster's
+    parallelism). The count is explicit because the ticker list is small:
+    left to AQE, it would coalesce into one task and call the service for
+    every ticker in turn.
+    """
+    n = partitions or universe.sparkSession.sparkContext.defaultParallelism
+    tickers = universe.select("ticker").distinct().repartition(n, "ticker")
     return tickers.mapInPandas(_fetch_partition(fetch, start, end), FETCHED_SCHEMA)
 
 
