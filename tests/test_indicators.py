@@ -129,3 +129,32 @@ def test_hourly_board_and_tick_alerts_match_loops(spark, sf_small):
             firsts[ts] = (ticker, close)
     alerts = {r["snapshot_ts"]: (r["ticker"], r["price"]) for r in daily_jobs.tick_hourly_buy_alerts(spark, sf_small).collect()}
     assert alerts == firsts
+
+
+@pytest.mark.parametrize("tables", ["sf_small", "odd_dir"])
+def test_rsi_extremes_match_loop_on_latest_bars(spark, tables, request):
+    from tickerflow.plans import daily_jobs
+
+    root = request.getfixturevalue(tables)
+    bars = closes(read_table(spark, root, "daily_bars")).select("ticker", "time", "close").collect()
+    by_ticker = {}
+    for r in bars:
+        by_ticker.setdefault(r["ticker"], []).append(r)
+    expect = {}
+    for ticker, rows in by_ticker.items():
+        rows.sort(key=lambda r: r["time"])
+        last = _rsi_loop([r["close"] for r in rows], 14)[-1]
+        if last is not None and (last >= 70 or last <= 30):
+            expect[ticker] = (rows[-1]["time"], "overbought" if last >= 70 else "oversold", last)
+    got = {r["ticker"]: (r["time"], r["zone"], r["rsi"]) for r in daily_jobs.rsi_extremes(spark, root).collect()}
+    assert set(got) == set(expect)
+    for t, (time, zone, value) in expect.items():
+        assert got[t][:2] == (time, zone) and math.isclose(got[t][2], value, rel_tol=1e-9)
+
+
+def test_rsi_extremes_zones(spark):
+    rising = _frame(spark, [float(v) for v in range(1, 20)], "UP")
+    falling = _frame(spark, [float(v) for v in range(40, 21, -1)], "DOWN")
+    mixed = _frame(spark, [10.0, 11.0] * 10, "FLAT")
+    got = {r["ticker"]: r["zone"] for r in indicators.rsi_extremes(rising.union(falling).union(mixed)).collect()}
+    assert got == {"UP": "overbought", "DOWN": "oversold"}

@@ -121,6 +121,18 @@ def indicator_board(closes: DataFrame) -> DataFrame:
     )
 
 
+def rsi_extremes(closes: DataFrame, n: int = 14, high: float = 70.0, low: float = 30.0) -> DataFrame:
+    """Tickers whose RSI on their latest bar is overbought (>= high) or oversold (<= low).
+
+    The RSI recursion runs over each ticker's whole history (one grouped
+    pass that keeps only the last bar), so the value is the board's.
+    """
+    last = indicator_series(closes.select("ticker", "time", "close"), rsi_n=n, last_only=True)
+    rsi_value = F.col("rsi")
+    zone = F.when(rsi_value >= high, "overbought").when(rsi_value <= low, "oversold")
+    return last.select("ticker", "time", "close", "rsi", zone.alias("zone")).where(F.col("zone").isNotNull())
+
+
 def hourly_macd_board(hourly_bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """MACD label per ticker and hour over hourly closes: the hourly indicator board."""
     series = indicator_series(
@@ -132,4 +144,4 @@ def hourly_macd_board(hourly_bars: DataFrame, fast: int = 12, slow: int = 26, si
     )
 
 
-__all__ = ["moving_average", "board_averages", "rsi", "macd", "indicator_board", "hourly_macd_board"]
+__all__ = ["moving_average", "board_averages", "rsi", "macd", "indicator_board", "rsi_extremes", "hourly_macd_board"]

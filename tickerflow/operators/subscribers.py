@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.text import normalize_ticker
@@ -86,3 +86,40 @@ def subscription_match(subscriptions: DataFrame, latest_quotes: DataFrame) -> Da
     return follows.join(latest_quotes, "ticker").select(
         "subscriber_id", "ticker", "captured_at", "reference_price", "matched_price", "matched_volume"
     )
+
+
+def subscription_churn_by_month(subscriptions: DataFrame) -> DataFrame:
+    """Per ticker and UTC month: subscriptions created, cancelled, and live at the month's end.
+
+    A subscription is live at the end of a month if it was created before
+    the month ended and not cancelled before it ended. Each subscription
+    emits at most three events (created, cancelled, and the month it stops
+    being live, the later of the two), the events are counted per
+    (ticker, month) with a partial aggregate, and the live count is a
+    running sum over each ticker's months, which the calendar bounds.
+    """
+    subs = normalized(subscriptions).select("ticker", "created_at", "cancelled_at")
+    cancelled = F.col("cancelled_at").isNotNull()
+    ended = F.greatest("created_at", "cancelled_at")
+    events = subs.select(
+        "ticker",
+        F.explode(
+            F.array(
+                F.struct(utc_month("created_at").alias("month"), F.lit(1).alias("created"), F.lit(0).alias("cancel"),
+                         F.lit(1).alias("live")),
+                F.when(cancelled, F.struct(utc_month("cancelled_at").alias("month"), F.lit(0).alias("created"),
+                                           F.lit(1).alias("cancel"), F.lit(0).alias("live"))),
+                F.when(cancelled, F.struct(utc_month(ended).alias("month"), F.lit(0).alias("created"),
+                                           F.lit(0).alias("cancel"), F.lit(-1).alias("live"))),
+            )
+        ).alias("e"),
+    ).where(F.col("e").isNotNull()).select("ticker", "e.*")
+    per = events.groupBy("ticker", "month").agg(
+        F.sum("created").cast("bigint").alias("n_created"),
+        F.sum("cancel").cast("bigint").alias("n_cancelled"),
+        F.sum("live").cast("bigint").alias("_live"),
+    )
+    running = Window.partitionBy("ticker").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return per.withColumn("n_live_at_month_end", F.sum("_live").over(running).cast("bigint")).select(
+        "ticker", "month", "n_created", "n_cancelled", "n_live_at_month_end"
+    )

@@ -73,6 +73,10 @@ def deliver_alert_fanout(spark: SparkSession, root: str, outbox: str) -> int:
     return storage.append_once(spark, rows, outbox, FANOUT_KEYS, "snapshot_ts")
 
 
+def subscription_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return subscribers.subscription_churn_by_month(read_table(spark, root, "subscriptions"))
+
+
 def subscriber_alert_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Deliver every alert into a fresh outbox and return the outbox's rows."""
     outbox = work_dir(spark, "fanout_outbox")

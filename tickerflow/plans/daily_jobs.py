@@ -36,6 +36,10 @@ def indicator_board(spark: SparkSession, root: str) -> DataFrame:
     return indicators.indicator_board(_closes(spark, root))
 
 
+def rsi_extremes(spark: SparkSession, root: str) -> DataFrame:
+    return indicators.rsi_extremes(_closes(spark, root), 14, 70.0, 30.0)
+
+
 def daily_returns(spark: SparkSession, root: str) -> DataFrame:
     return analytics.daily_returns(_closes(spark, root))
 
