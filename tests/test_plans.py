@@ -53,3 +53,15 @@ def test_message_decoding_is_one_stage_without_python(spark, sf_small):
     plan = _plan(market_jobs.decode_messages(spark, sf_small))
     assert not any(node in plan for node in PYTHON_NODES)
     assert _exchanges(plan) == []
+
+
+FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
+
+
+def test_no_job_plans_pairs_or_row_python(spark, sf_tiny):
+    from tickerflow.cli import available_jobs
+
+    for name, job in available_jobs().items():
+        plan = _plan(job(spark, sf_tiny))
+        found = [node for node in FORBIDDEN if re.search(rf"^\(\d+\) {node}", plan, flags=re.M)]
+        assert not found, (name, found)
