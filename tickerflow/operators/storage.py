@@ -12,7 +12,8 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.session import checkpoint_root
@@ -192,19 +193,19 @@ def append_once(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]
     checking what was sent reads only the days the new rows fall on (the
     distinct days are bounded by the calendar and broadcast). Rows repeated
     within the input collapse first, so a key lands once however often a
-    run is repeated.
+    run is repeated. The check and the append are one job: the files read
+    are listed when the job is planned, and the appended files appear only
+    when it commits. The appended count is observed during the write.
     """
-    checkpoint_root(spark)
     fresh = rows.dropDuplicates(keys).withColumn("day", F.to_date(F.col(day_of)))
     try:
         sent = spark.read.parquet(path)
-    except Exception:
+    except AnalysisException:
         sent = None
     if sent is not None:
         days = F.broadcast(fresh.select("day").distinct())
         earlier = sent.join(days, "day", "left_semi").select("day", *keys)
         fresh = fresh.join(earlier, ["day", *keys], "left_anti")
-    # Checkpointed so the write below never reads the folder it appends to.
-    fresh = fresh.checkpoint()
-    fresh.write.mode("append").partitionBy("day").parquet(path)
-    return fresh.count()
+    appended = Observation("appended")
+    fresh.observe(appended, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("day").parquet(path)
+    return int(appended.get["n"])
