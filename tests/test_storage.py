@@ -183,3 +183,18 @@ def test_quality_split_keeps_every_input_row(spark, tables, request):
     both = clean.unionByName(quarantine.drop("reason"))
     assert sorted(map(tuple, both.collect()), key=repr) == sorted(map(tuple, bars.collect()), key=repr)
     assert quarantine.where("reason IS NULL").count() == 0
+
+
+def test_outbox_days_do_not_follow_the_session_zone(spark, scratch):
+    ts = dt.datetime(2025, 11, 14, 23, 30)  # late in the UTC day: the local date differs east of UTC
+    schema = "snapshot_ts TIMESTAMP, subscriber_id BIGINT"
+    path = f"{scratch}/outbox"
+    rows = spark.createDataFrame([(ts, 1)], schema)
+    assert storage.append_once(spark, rows, path, ["snapshot_ts", "subscriber_id"], "snapshot_ts") == 1
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        again = spark.createDataFrame([(ts.replace(tzinfo=dt.timezone.utc), 1)], schema)
+        assert storage.append_once(spark, again, path, ["snapshot_ts", "subscriber_id"], "snapshot_ts") == 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)

@@ -16,6 +16,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tickerflow.functions.timecols import utc_day
 from tickerflow.session import checkpoint_root
 from tickerflow.sources.tables import BAR_COLUMNS, BARS
 
@@ -197,7 +198,7 @@ def append_once(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]
     are listed when the job is planned, and the appended files appear only
     when it commits. The appended count is observed during the write.
     """
-    fresh = rows.dropDuplicates(keys).withColumn("day", F.to_date(F.col(day_of)))
+    fresh = rows.dropDuplicates(keys).withColumn("day", utc_day(day_of))
     try:
         sent = spark.read.parquet(path)
     except AnalysisException:
