@@ -119,8 +119,11 @@ def screen_append(result: DataFrame, path: str, replace_date: bool = False) -> N
     With replace_date the dates present in the result are replaced, so a
     rerun for the same date does not double its rows.
     """
-    # One task per screen date, so each date is written as one file.
-    writer = result.repartition("time").write.partitionBy("time")
+    # Each date goes to one task, so it is written as one file. The count is
+    # explicit: a screen result is small, and left to AQE its partitions would
+    # coalesce into one task that creates every date's file in turn.
+    n = result.sparkSession.sparkContext.defaultParallelism
+    writer = result.repartition(n, "time").write.partitionBy("time")
     if replace_date:
         writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
     else:
