@@ -1,6 +1,7 @@
 """Run one job from the command line and store its result.
 
-    spark-submit --py-files tickerflow.zip -m tickerflow JOB --tables DIR --out PATH [--format parquet]
+    python -m tickerflow JOB --tables DIR --out PATH [--format parquet]
+    spark-submit --py-files tickerflow.zip tickerflow/__main__.py JOB --tables DIR --out PATH
     python -m tickerflow --list
 
 A job is any function of the plan and streaming modules that takes the
