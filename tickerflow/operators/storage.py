@@ -148,7 +148,7 @@ def merge_bars(spark: SparkSession, table_path: str, source: DataFrame) -> dict[
     src = source.select(*cols).distinct().withColumn("month", F.trunc("time", "month"))
     # One row per calendar month touched: bounded by the calendar, safe to broadcast.
     months = F.broadcast(src.select("month").distinct())
-    current = spark.read.parquet(table_path).join(months, "month", "left_semi")
+    current = _bar_table_rows(spark, table_path).join(months, "month", "left_semi")
     t = current.select(*[F.col(c).alias(f"t_{c}") for c in [*cols, "month"]])
     s = src.select(*[F.col(c).alias(f"s_{c}") for c in [*cols, "month"]], F.lit(True).alias("_src"))
     joined = t.join(s, (F.col("t_ticker") == F.col("s_ticker")) & (F.col("t_time") == F.col("s_time")), "full_outer")
@@ -167,7 +167,7 @@ def merge_bars(spark: SparkSession, table_path: str, source: DataFrame) -> dict[
         action.alias("action"),
     ).checkpoint()
     counts = {r["action"]: r["count"] for r in merged.groupBy("action").count().collect()}
-    rows_before = spark.read.parquet(table_path).count()
+    rows_before = _bar_table_rows(spark, table_path).count()
     (
         merged.drop("action")
         .write.mode("overwrite")
@@ -179,6 +179,15 @@ def merge_bars(spark: SparkSession, table_path: str, source: DataFrame) -> dict[
     return {"inserted": int(counts.get("inserted", 0)), "replaced": replaced, "unchanged": rows_before - replaced}
 
 
+# The bar table: daily bars with their fetch date, partitioned by calendar month.
+BAR_TABLE_SCHEMA = f"{BAR_DDL}, fetched_on DATE, month DATE"
+
+
+def _bar_table_rows(spark: SparkSession, table_path: str) -> DataFrame:
+    """The stored bar table under its declared schema (so an empty table reads as empty)."""
+    return spark.read.schema(BAR_TABLE_SCHEMA).parquet(table_path)
+
+
 def write_bar_table(bars: DataFrame, table_path: str) -> None:
     """Create the month-partitioned bar table from a set of bars."""
     bars.select(*BAR_COLUMNS, "fetched_on").withColumn("month", F.trunc("time", "month")).write.mode(
@@ -187,7 +196,7 @@ def write_bar_table(bars: DataFrame, table_path: str) -> None:
 
 
 def read_bar_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*BAR_COLUMNS, "fetched_on")
+    return _bar_table_rows(spark, table_path).select(*BAR_COLUMNS, "fetched_on")
 
 
 def append_once(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], day_of: str) -> int:
