@@ -65,3 +65,8 @@ def test_no_job_plans_pairs_or_row_python(spark, sf_tiny):
         plan = _plan(job(spark, sf_tiny))
         found = [node for node in FORBIDDEN if re.search(rf"^\(\d+\) {node}", plan, flags=re.M)]
         assert not found, (name, found)
+
+
+def test_tick_screen_skips_old_trades_at_the_scan(spark, sf_small):
+    main = _main_plan(_plan(screen_jobs.tick_stable_stock_screen(spark, sf_small)))
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(ts,ScalarSubquery", main)

@@ -29,6 +29,12 @@ def exchange_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(micros / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def exchange_day_start(day: Column | str) -> Column:
+    """The first instant of an exchange-local (UTC+7) calendar day."""
+    micros = F.unix_date(_col(day)).cast("long") * F.lit(MICROS_PER_DAY) - F.lit(EXCHANGE_UTC_OFFSET_HOURS * MICROS_PER_HOUR)
+    return F.timestamp_micros(micros)
+
+
 def utc_day(ts: Column | str) -> Column:
     """Calendar date of an instant in UTC."""
     return F.date_from_unix_date(F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickerflow.functions.timecols import exchange_day
+from tickerflow.functions.timecols import exchange_day, exchange_day_start
 from tickerflow.operators import bars as bar_ops
 from tickerflow.operators import screen
 from tickerflow.sources.tables import read_table
@@ -73,13 +73,18 @@ def hourly_bars_from_ticks(spark: SparkSession, root: str) -> DataFrame:
 def _tick_screen_input(spark: SparkSession, root: str, days: int = 90, n: int = 20):
     """Bars built from trades in the trailing range, with their n-bar average.
 
-    The anchor (latest bar date) is the latest trade day, read from the raw
-    ts column, so the subquery scans one column instead of rebuilding bars.
-    The date filter is on the trade day, so it runs before any shuffle.
+    The range starts at the first instant of the exchange day `days` before
+    the latest trade day. That instant is one scalar subquery over the raw
+    ts column, and the bare ``ts >= start`` filter reaches the Parquet scan,
+    so row groups of older trades are skipped rather than read and then
+    dropped. The anchor (latest bar date) follows from the same instant.
+    The day filter that bounds the range exactly runs before any shuffle.
     """
     ticks = read_table(spark, root, "trade_ticks")
-    anchor = ticks.agg(F.max(exchange_day("ts"))).scalar()
-    in_range = exchange_day("ts").between(F.date_sub(anchor, days), anchor)
+    first_day = F.date_sub(F.max(exchange_day("ts")), days)
+    start = ticks.agg(exchange_day_start(first_day)).scalar()
+    anchor = F.date_add(exchange_day(start), days)
+    in_range = (F.col("ts") >= start) & exchange_day("ts").between(F.date_sub(anchor, days), anchor)
     bars = bar_ops.bars_from_ticks(ticks.where(in_range))
     averaged = screen.moving_average(bars, n, out="ma20").where("ma20 IS NOT NULL")
     return averaged, anchor
