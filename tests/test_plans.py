@@ -28,8 +28,8 @@ def test_screen_prunes_pushes_and_shuffles_twice(spark, sf_small):
     plan = _plan(screen_jobs.stable_stock_screen(spark, sf_small))
     main = _main_plan(plan)
     assert not any(node in plan for node in PYTHON_NODES)
-    # The date filter against the latest bar date reaches the Parquet scan.
-    assert re.search(r"PushedFilters: \[.*LessThanOrEqual\(time,ScalarSubquery", main)
+    # The range start (latest bar date less 90 days) reaches the Parquet scan.
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(time,ScalarSubquery", main)
     # Only the four columns the screen needs are read.
     assert "ReadSchema: struct<time:date,close:double,ticker:string,fetched_on:date>" in main
     # One exchange deduplicates fetches (after a map-side partial aggregate), one clusters by ticker.
@@ -70,3 +70,11 @@ def test_no_job_plans_pairs_or_row_python(spark, sf_tiny):
 def test_tick_screen_skips_old_trades_at_the_scan(spark, sf_small):
     main = _main_plan(_plan(screen_jobs.tick_stable_stock_screen(spark, sf_small)))
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(ts,ScalarSubquery", main)
+
+
+def test_backfill_skips_bars_before_its_range_at_the_scan(spark, sf_small):
+    from tickerflow.operators.backfill import screen_backfill
+    from tickerflow.sources.tables import read_table
+
+    main = _main_plan(_plan(screen_backfill(read_table(spark, sf_small, "daily_bars"))))
+    assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(time,ScalarSubquery", main)

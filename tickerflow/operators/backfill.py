@@ -9,16 +9,16 @@ no loop over dates.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.operators.bars import closes, latest_fetch_bars
-from tickerflow.operators.screen import anchor_column, correlation_band, pearson
+from tickerflow.operators.screen import anchor_column, correlation_band, pearson, range_bounds
 
 
-def screen_dates(bars: DataFrame, lookback_days: int = 365) -> DataFrame:
-    """Distinct bar dates D in [L - lookback_days + 1, L], L the latest bar date."""
-    anchor = anchor_column(bars)
+def screen_dates(bars: DataFrame, lookback_days: int = 365, anchor: Column | None = None) -> DataFrame:
+    """Distinct bar dates D in [L - lookback_days + 1, L], L the latest bar date (or the given anchor)."""
+    anchor = anchor_column(bars) if anchor is None else anchor
     return (
         bars.select(F.col("time").alias("D"))
         .distinct()
@@ -31,10 +31,11 @@ def screen_backfill(
 ) -> DataFrame:
     """The stable-stock screen as it would have run on each trading date of the lookback."""
     bars = latest_fetch_bars(daily_bars).select("ticker", "time", "close")
-    anchor = anchor_column(daily_bars)
-    bars = bars.where(F.col("time") >= F.date_sub(anchor, lookback_days - 1 + days))
+    # One scalar subquery bounds the bars (pushed into the scan) and gives the anchor.
+    start, anchor = range_bounds(daily_bars, lookback_days - 1 + days)
+    bars = bars.where(F.col("time") >= start)
     # At most lookback_days dates, one row each: a bounded side, safe to broadcast.
-    dates = F.broadcast(screen_dates(daily_bars.select("time"), lookback_days))
+    dates = F.broadcast(screen_dates(daily_bars.select("time"), lookback_days, anchor))
     expanded = bars.withColumn("D", F.explode(F.sequence(F.col("time"), F.date_add(F.col("time"), days))))
     expanded = expanded.join(dates, "D", "left_semi")
     w = Window.partitionBy("D", "ticker").orderBy("time").rowsBetween(1 - n, 0)

@@ -29,10 +29,44 @@ def anchor_column(bars: DataFrame, as_of: dt.date | None = None) -> Column:
     return latest_date(bars).scalar()
 
 
-def trailing_range(bars: DataFrame, days: int = 90, as_of: dt.date | None = None) -> DataFrame:
-    """Bars with anchor - days <= time <= anchor, both ends included."""
-    anchor = anchor_column(bars, as_of)
-    return bars.where(F.col("time").between(F.date_sub(anchor, days), anchor))
+def range_start(bars: DataFrame, days: int, as_of: dt.date | None = None) -> Column:
+    """anchor - days as a column: a literal, or a scalar subquery of its own.
+
+    As its own subquery (not an expression over the anchor's), a filter
+    ``time >= start`` reaches the Parquet scan, so row groups older than
+    the range are skipped.
+    """
+    if as_of is not None:
+        return F.date_sub(F.lit(as_of), days)
+    return bars.agg(F.date_sub(F.max("time"), days)).scalar()
+
+
+def trailing_range(
+    bars: DataFrame, days: int = 90, as_of: dt.date | None = None, start: Column | None = None
+) -> DataFrame:
+    """Bars with anchor - days <= time <= anchor, both ends included.
+
+    With no as_of the anchor is the latest bar date, so no bar lies after
+    it and only the lower bound filters; that bound is a bare scalar
+    subquery (``range_start``) and reaches the Parquet scan. Pass `start`
+    to share one subquery with the rest of a plan.
+    """
+    start = range_start(bars, days, as_of) if start is None else start
+    if as_of is None:
+        return bars.where(F.col("time") >= start)
+    return bars.where(F.col("time").between(start, F.lit(as_of)))
+
+
+def range_bounds(bars: DataFrame, days: int, as_of: dt.date | None = None) -> tuple[Column, Column]:
+    """(anchor - days, anchor) from one scalar subquery.
+
+    The anchor is derived from the start rather than queried again: two
+    subqueries over the same table would be merged into one struct-valued
+    subquery, and a filter on a struct field no longer reaches the scan.
+    """
+    start = range_start(bars, days, as_of)
+    anchor = F.lit(as_of) if as_of is not None else F.date_add(start, days)
+    return start, anchor
 
 
 def distinct_tickers(bars: DataFrame, days: int = 90) -> DataFrame:
@@ -63,13 +97,17 @@ def pearson(y: Column | str, x: Column | str) -> Column:
     return F.try_divide(F.regr_sxy(y, x), F.sqrt(F.regr_sxx(y, x) * F.regr_syy(y, x)))
 
 
-def screen_input(daily_bars: DataFrame, days: int = 90, n: int = 20, as_of: dt.date | None = None) -> DataFrame:
+def screen_input(
+    daily_bars: DataFrame, days: int = 90, n: int = 20, as_of: dt.date | None = None, start: Column | None = None
+) -> DataFrame:
     """Deduplicated bars of the trailing range with their n-bar average; bars without one dropped.
 
     The date filter runs before the window, so the average restarts inside
-    the range.
+    the range. It is on the grouping column, so it is pushed below the
+    dedup aggregate into the scan.
     """
-    bars = trailing_range(latest_fetch_bars(daily_bars), days, as_of)
+    start = range_start(daily_bars, days, as_of) if start is None else start
+    bars = trailing_range(latest_fetch_bars(daily_bars), days, as_of, start)
     return moving_average(bars, n, out="ma20").where(F.col("ma20").isNotNull())
 
 
@@ -105,8 +143,8 @@ def stable_stock_screen(
     as_of: dt.date | None = None,
 ) -> DataFrame:
     """Tickers whose n-bar average of close correlates with close within [lo, hi] over the range."""
-    stats = average_close_correlation(screen_input(daily_bars, days, n, as_of))
-    anchor = anchor_column(daily_bars, as_of)
+    start, anchor = range_bounds(daily_bars, days, as_of)
+    stats = average_close_correlation(screen_input(daily_bars, days, n, as_of, start))
     return screen_result(correlation_band(stats, lo, hi), anchor)
 
 
@@ -130,8 +168,8 @@ def uptrend_screen(
     as_of: dt.date | None = None,
 ) -> DataFrame:
     """Tickers whose n-bar average rises: positive slope and r2 >= min_r2."""
-    trend = average_trend(screen_input(daily_bars, days, n, as_of))
-    anchor = anchor_column(daily_bars, as_of)
+    start, anchor = range_bounds(daily_bars, days, as_of)
+    trend = average_trend(screen_input(daily_bars, days, n, as_of, start))
     return trend.where((F.col("slope") > 0) & (F.col("r2") >= min_r2)).select(
         "ticker", "slope", "intercept", "r2", anchor.alias("time")
     )
