@@ -65,3 +65,14 @@ def test_watchlist_buy_alerts_use_list_order(spark):
     rows = [(SNAP, 1, "A", 1.0, "Buy"), (SNAP, 2, "B", 2.0, "Buy")]
     out = {r["watchlist_id"]: (r["ticker"], r["position"]) for r in board.watchlist_buy_alerts(lists, _board(spark, rows)).collect()}
     assert out == {7: ("B", 1), 8: ("A", 1)}
+
+
+def test_alert_volume_counts_zero_for_quiet_snapshots(spark):
+    from tickerflow.operators.subscribers import alert_volume
+
+    later = SNAP + dt.timedelta(hours=1)
+    snaps = spark.createDataFrame([(SNAP,), (later,)], "snapshot_ts timestamp")
+    alerts = spark.createDataFrame([(SNAP, "QAC")], "snapshot_ts timestamp, ticker string")
+    fanout = spark.createDataFrame([(SNAP, 1), (SNAP, 2)], "snapshot_ts timestamp, subscriber_id bigint")
+    got = {r["snapshot_ts"]: (r["n_alerts"], r["n_messages"]) for r in alert_volume(snaps, alerts, fanout).collect()}
+    assert got == {SNAP.replace(tzinfo=None): (1, 2), later.replace(tzinfo=None): (0, 0)}

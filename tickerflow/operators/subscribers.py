@@ -65,6 +65,26 @@ def alert_fanout(alerts: DataFrame, subscriptions: DataFrame, subscribers: DataF
     )
 
 
+def alert_volume(snapshots: DataFrame, alerts: DataFrame, fanout: DataFrame) -> DataFrame:
+    """Per snapshot: alerts produced and messages sent (one per subscriber reached), zero when none.
+
+    Both counts are per-snapshot aggregates with a partial step, so a
+    snapshot that reaches many subscribers sends one row per task to the
+    shuffle; the snapshot list joins them.
+    """
+    n_alerts = alerts.groupBy("snapshot_ts").agg(F.count(F.lit(1)).alias("n_alerts"))
+    n_messages = fanout.groupBy("snapshot_ts").agg(F.count(F.lit(1)).alias("n_messages"))
+    return (
+        snapshots.join(n_alerts, "snapshot_ts", "left")
+        .join(n_messages, "snapshot_ts", "left")
+        .select(
+            "snapshot_ts",
+            F.coalesce("n_alerts", F.lit(0)).cast("bigint").alias("n_alerts"),
+            F.coalesce("n_messages", F.lit(0)).cast("bigint").alias("n_messages"),
+        )
+    )
+
+
 def screen_digest(picks: DataFrame, subscriptions: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Each active subscriber's current tickers that passed today's screen."""
     follows = current_follows(subscriptions, subscribers)

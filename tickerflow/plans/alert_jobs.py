@@ -77,6 +77,16 @@ def subscription_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
     return subscribers.subscription_churn_by_month(read_table(spark, root, "subscriptions"))
 
 
+def alert_volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per board snapshot: hourly alerts produced and chat messages the fan-out sends for them."""
+    board = _board(spark, root)
+    alerts = board_ops.hourly_buy_alerts(board, DEFAULT_WATCHLIST)
+    fanout = subscribers.alert_fanout(
+        alerts, read_table(spark, root, "subscriptions"), read_table(spark, root, "subscribers")
+    )
+    return subscribers.alert_volume(board.select("snapshot_ts").distinct(), alerts, fanout)
+
+
 def subscriber_alert_fanout(spark: SparkSession, root: str) -> DataFrame:
     """Deliver every alert into a fresh outbox and return the outbox's rows."""
     outbox = work_dir(spark, "fanout_outbox")
