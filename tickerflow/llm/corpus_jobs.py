@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.llm.decontamination import find_items
+from tickerflow.llm.near_duplicates import near_duplicates
+from tickerflow.llm.repeated_passages import remove_repeated_passages
 from tickerflow.llm.spot_signatures import edited_neighbours
 from tickerflow.llm.text_jobs import documents
 
@@ -23,3 +25,13 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     found = find_items(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
     names = F.array_sort(F.transform("items", lambda i: i.cast("string")))
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), F.sha2(F.array_join(names, ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def near_duplicate_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Group of near-duplicates of every document, and the number of documents it is linked to."""
+    return near_duplicates(documents(spark, folder)).select("doc_id", "class_id", "n_links")
+
+
+def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document goes with passages that occur elsewhere, and a digest of what stays."""
+    return remove_repeated_passages(documents(spark, folder)).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

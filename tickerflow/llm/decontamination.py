@@ -50,7 +50,7 @@ def _sent(small: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """doc_id, n_words, n_hit, and the sorted ids of the items with a window in the document.
+    """doc_id, text_key, n_words, n_hit, and the sorted ids of the items with a window in the document.
 
     Only A-Z are put in lower case. n_hit counts words inside any occurrence of a window. Null and empty
     texts have no words. Repeated rows stay repeated; rows that share a doc_id but not the text are told apart.
@@ -81,3 +81,9 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         F.coalesce(F.col("n_hit").cast("long"), F.lit(0).cast("long")).alias("n_hit"),
         F.array_sort(F.coalesce("items", F.array().cast("array<bigint>"))).alias("items"),
     )
+
+
+def without_items(docs: DataFrame, items: DataFrame) -> DataFrame:
+    """The documents in which no window of any item occurs."""
+    hit = find_items(docs, items).where("n_hit > 0").select(F.col("doc_id").alias("hit_id"), F.col("text_key").alias("hit_key"))
+    return docs.join(hit, docs["doc_id"].eqNullSafe(F.col("hit_id")) & (F.xxhash64(docs["text"]) == F.col("hit_key")), "left_anti")
