@@ -29,121 +29,151 @@ from pyspark.sql.functions import pandas_udf
 from tickerflow.llm.components import stored
 
 LENGTH = 400
-Q = 128
+Q = 64
 #: Starts in a range after each refinement; the first ranges are as long as they share a Q-gram.
 SPLITS = (16, 1)
-BLOCK = 1 << 19
+BLOCK = 1 << 18
 PLACE_BITS = np.uint64(20)
+PLACE_MASK = (np.uint64(1) << PLACE_BITS) - np.uint64(1)
+#: Random identifiers of single bytes.
+BYTES = np.random.default_rng(17).integers(0, 2**64, 256, np.uint64)
 
 KEY = ["doc_id", "text_key", "context"]
-RANGE = "low int, high int, anchor int, bucket long, whole long, n long"
+RANGE = ["low", "high", "anchor", "bucket", "whole", "n"]
 
 
-def _join(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Identifiers of longer strings from those of their first part and of the part at a later offset."""
-    x = left * np.uint64(0x94D049BB133111EB) + right
+def _mix(x: np.ndarray) -> np.ndarray:
     x = (x ^ (x >> np.uint64(31))) * np.uint64(0xBF58476D1CE4E5B9)
     return x ^ (x >> np.uint64(29))
 
 
-def identifiers(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Identifiers of the Q-gram and of the LENGTH-byte string at each start, by doubling."""
-    ids, size = {1: _join(data.astype(np.uint64), np.uint64(1))}, 1
-    while size * 2 <= LENGTH:
-        ids[size * 2] = _join(ids[size][:-size], ids[size][size:])
-        size *= 2
-    n, at, whole = len(data) - LENGTH + 1, 0, np.zeros(1, np.uint64)
-    while at < LENGTH:
-        while size > LENGTH - at:
-            size //= 2
-        whole = _join(whole, ids[size][at : at + n])
-        at += size
-    return ids[Q], whole
+def _pair(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    return _mix(left * np.uint64(0x94D049BB133111EB) + right)
+
+
+def identifiers(data: np.ndarray) -> dict[int, np.ndarray]:
+    """By length, the identifiers of the strings of 1, 2, 4 ... bytes at each start.
+
+    Each is made from the identifiers of its first half and of the half at the later offset.
+    """
+    ids, size, factor = {1: BYTES[data]}, 1, 0x9E3779B97F4A7C15
+    while size * 2 <= LENGTH and size * 2 <= len(data):
+        ids[size * 2] = ids[size][:-size] * np.uint64(factor) + ids[size][size:]
+        size, factor = size * 2, factor * factor % 2**64
+    return ids
+
+
+def string_ids(ids: dict[int, np.ndarray], starts: np.ndarray, length: int) -> np.ndarray:
+    """Identifiers of the strings of any length, from two shorter ones that cover them."""
+    size = max(k for k in ids if k <= length)
+    return _pair(ids[size][starts], ids[size][starts + (length - size)])
 
 
 def anchors(grams: np.ndarray, n: int) -> np.ndarray:
     """Place of the least Q-gram inside the string at each of n starts, the first one if tied."""
     width = LENGTH - Q + 1
-    low = (np.uint64(1) << PLACE_BITS) - np.uint64(1)
     ranked = np.full(-(-len(grams) // width) * width, np.iinfo(np.uint64).max)
-    ranked[: len(grams)] = (grams & ~low) | np.arange(len(grams), dtype=np.uint64)
+    ranked[: len(grams)] = (_mix(grams) & ~PLACE_MASK) | np.arange(len(grams), dtype=np.uint64)
     blocks = ranked.reshape(-1, width)  # a sliding minimum is the least of two running ones over fixed blocks
     ahead = np.minimum.accumulate(blocks, 1).ravel()
     behind = np.minimum.accumulate(blocks[:, ::-1], 1)[:, ::-1].ravel()
-    return (np.minimum(behind[:n], ahead[width - 1 : width - 1 + n]) & low).astype(np.int64)
+    return (np.minimum(behind[:n], ahead[width - 1 : width - 1 + n]) & PLACE_MASK).astype(np.int64)
 
 
-def _whole(strings: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    return _join(_join(strings[low], strings[high]), (high - low).astype(np.uint64))
+def _table(*columns: np.ndarray) -> np.ndarray:
+    return np.stack([c.view(np.int64) if c.dtype == np.uint64 else c.astype(np.int64) for c in columns], 1)
 
 
 def first_ranges(data: np.ndarray) -> np.ndarray:
-    """Rows of low, high, anchor, bucket, whole, n for one text.
+    """Rows of RANGE for one text.
 
     Ranges that repeat inside the text come once with their number, and besides as settled rows, joined where
     they touch, with n = 0. So a text that repeats one word forever has few rows.
     """
     found = []
-    for at in range(0, max(0, len(data) - LENGTH + 1), BLOCK):
-        grams, strings = identifiers(data[at : at + BLOCK + LENGTH - 1])
-        anchor = anchors(grams, len(strings))
+    for at in range(0, len(data) - LENGTH + 1, BLOCK):
+        ids = identifiers(data[at : at + BLOCK + LENGTH - 1])
+        anchor = anchors(ids[Q], min(BLOCK, len(data) - LENGTH + 1 - at))
         low = np.flatnonzero(np.diff(anchor, prepend=-1))
-        high = np.append(low[1:], len(strings)) - 1
-        whole = _whole(strings, low, high)
-        found.append(np.stack([low + at, high + at, anchor[low] + at, grams[anchor[low]].view(np.int64), whole.view(np.int64), np.ones(len(low), np.int64)], 1))
+        high = np.append(low[1:], len(anchor)) - 1
+        whole = _pair(_pair(string_ids(ids, low, LENGTH), string_ids(ids, high, LENGTH)), (high - low).astype(np.uint64))
+        found.append(_table(low + at, high + at, anchor[low] + at, ids[Q][anchor[low]], whole, np.ones(len(low))))
     if not found:
-        return np.zeros((0, 6), np.int64)
+        return np.zeros((0, len(RANGE)), np.int64)
     rows = np.concatenate(found)
-    _, first, which, n = np.unique(rows[:, 3:5], axis=0, return_index=True, return_inverse=True, return_counts=True)
-    once = rows[first]
+    _, first, which, n = np.unique(rows[:, 4], return_index=True, return_inverse=True, return_counts=True)
+    if len(first) == len(rows):
+        return rows
+    once, again = rows[first], rows[n[which] > 1]
     once[:, 5] = n
-    again = rows[n[which.ravel()] > 1]
-    if not len(again):
-        return once
     starts = np.flatnonzero(np.append(True, again[1:, 0] != again[:-1, 1] + 1))
-    settled = np.zeros((len(starts), 6), np.int64)
+    settled = np.zeros((len(starts), len(RANGE)), np.int64)
     settled[:, 0], settled[:, 1] = again[starts, 0], again[np.append(starts[1:], len(again)) - 1, 1]
     return np.concatenate([once, settled])
 
 
-def split_range(data: np.ndarray, low: int, high: int, anchor: int, bucket: int, n: int, step: int) -> np.ndarray:
-    """The same rows for smaller ranges, cut at multiples of `step` before the anchor."""
-    _, strings = identifiers(data)
-    part = (anchor - np.arange(low, high + 1)) // step
-    first = np.flatnonzero(np.diff(part, prepend=-1))
+def split_ranges(data: np.ndarray, at: np.ndarray, ranges: np.ndarray, step: int) -> tuple[np.ndarray, np.ndarray]:
+    """Rows of RANGE for smaller ranges, cut at multiples of `step` before the anchor, and the row each comes from.
+
+    `data` holds the bytes of all ranges in a row, those of range i from at[i] on. All strings of a small range
+    share their middle, and its identifier is the new bucket.
+    """
+    low, high, anchor, _, _, n = ranges.T
+    ids = identifiers(data)
+    owner = np.repeat(np.arange(len(ranges)), high - low + 1)
+    start = np.arange(len(owner)) - np.repeat(np.cumsum(high - low + 1) - (high - low + 1), high - low + 1) + low[owner]
+    part = (anchor[owner] - start) // step
+    first = np.flatnonzero((np.diff(part, prepend=-1) != 0) | (np.diff(owner, prepend=-1) != 0))
     last = np.append(first[1:], len(part)) - 1
-    buckets = _join(np.array([bucket]).view(np.uint64), part[first].astype(np.uint64))
-    same = np.full(len(first), anchor), buckets.view(np.int64), _whole(strings, first, last).view(np.int64), np.full(len(first), n)
-    return np.stack([first + low, last + low, *same], 1)
+    of = owner[first]
+    here = at[of] - low[of]
+    ends = string_ids(ids, start[first] + here, LENGTH), string_ids(ids, start[last] + here, LENGTH)
+    middle = string_ids(ids, anchor[of] - part[first] * step + here, LENGTH - step + 1)
+    bucket = _pair(middle, (part[first] * 512 + step).astype(np.uint64))
+    return _table(start[first], start[last], anchor[of], bucket, _pair(_pair(*ends), (last - first).astype(np.uint64)), n[of]), of
 
 
-def _emit(rows: DataFrame, keep: list[str], of_row) -> DataFrame:
-    """One row for each range that of_row finds in the batch's i-th row, beside the columns to keep."""
+def _with_ranges(batch: pa.RecordBatch, ranges: np.ndarray, of: np.ndarray) -> pa.RecordBatch:
+    columns = [batch.column(k).take(pa.array(of)) for k in KEY]
+    columns += [pa.array(ranges[:, c].astype(np.int32 if c < 3 else np.int64)) for c in range(len(RANGE))]
+    return pa.RecordBatch.from_arrays(columns, names=KEY + RANGE)
 
-    def ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [of_row(batch, i) for i in range(batch.num_rows)]
-            owner = pa.array(np.repeat(np.arange(len(found)), [len(f) for f in found]))
-            table = np.concatenate(found) if found else np.zeros((0, 6), np.int64)
-            columns = [batch.column(k).take(owner) for k in keep]
-            columns += [pa.array(table[:, c].astype(np.int32 if c < 3 else np.int64)) for c in range(6)]
-            yield pa.RecordBatch.from_arrays(columns, names=[*keep, *(c.split()[0] for c in RANGE.split(", "))])
 
-    types = ", ".join(f"{k} {rows.schema[k].dataType.simpleString()}" for k in keep)
-    return rows.mapInArrow(ranges, f"{types}, {RANGE}")
+def _bytes(batch: pa.RecordBatch, i: int) -> np.ndarray:
+    return np.frombuffer(batch.column("data")[i].as_buffer(), np.uint8)
 
 
-def _bytes(batch: pa.RecordBatch, column: str, i: int) -> np.ndarray:
-    return np.frombuffer(batch.column(column)[i].as_buffer(), np.uint8)
+def _ranges_of_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = [first_ranges(_bytes(batch, i)) for i in range(batch.num_rows)]
+        yield _with_ranges(batch, np.concatenate(found), np.repeat(np.arange(len(found)), [len(f) for f in found]))
+
+
+def _smaller_ranges(step: int):
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole_batch in batches:
+            for at in range(0, whole_batch.num_rows, 1000):
+                batch = whole_batch.slice(at, 1000)
+                parts = [_bytes(batch, i) for i in range(batch.num_rows)]
+                starts = np.cumsum([0, *map(len, parts)])[:-1]
+                ranges = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in RANGE], 1)
+                yield _with_ranges(batch, *split_ranges(np.concatenate(parts), starts, ranges, step))
+
+    return split
+
+
+def _emit(rows: DataFrame, function) -> DataFrame:
+    types = [f"{k} {rows.schema[k].dataType.simpleString()}" for k in KEY]
+    return rows.mapInArrow(function, ", ".join([*types, "low int, high int, anchor int, bucket long, whole long, n long"]))
 
 
 def _settle(rows: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     """Ranges that occur again, and one range of each kind in the buckets that hold several kinds."""
-    kinds = rows.groupBy("bucket", "whole").agg(F.sum("n").alias("n"), F.min(F.struct(*KEY, "low", "high", "anchor")).alias("first"))
-    in_bucket = kinds.groupBy("bucket").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    telling = stored(kinds.join(in_bucket, "bucket", "left").where("n > 1 or kinds > 1"), name)
-    repeated = rows.join(telling.where("n > 1").select("bucket", "whole"), ["bucket", "whole"]).select("doc_id", "text_key", "low", "high")
-    return repeated, telling.where("kinds > 1").select("first.*", "bucket", "n")
+    buckets = rows.groupBy("bucket").agg(F.sum("n").alias("in_bucket"), (F.min("whole") != F.max("whole")).alias("mixed")).where("in_bucket > 1")
+    together = stored(rows.join(buckets, "bucket"), name)
+    again = together.where("mixed").groupBy("bucket", "whole").agg(F.sum("n").alias("alike")).where("alike > 1").select("bucket", "whole")
+    repeated = together.where("not mixed").drop("mixed").unionByName(together.where("mixed").drop("mixed").join(again, ["bucket", "whole"]))
+    return repeated.select("doc_id", "text_key", "low", "high"), together.where("mixed").dropDuplicates(["bucket", "whole"])
 
 
 def _with_bytes(ranges: DataFrame, source: DataFrame) -> DataFrame:
@@ -151,7 +181,7 @@ def _with_bytes(ranges: DataFrame, source: DataFrame) -> DataFrame:
     held = source.select(F.col("doc_id").alias("held_id"), F.col("text_key").alias("held_key"), F.col("context").alias("held_context"), F.col("data").alias("held"))
     same = F.col("doc_id").eqNullSafe(F.col("held_id")) & (F.col("text_key") == F.col("held_key")) & (F.col("context") == F.col("held_context"))
     data = F.substring("held", F.col("low") - F.col("context") + 1, F.col("high") - F.col("low") + LENGTH)
-    return ranges.join(held, same).select("doc_id", "text_key", F.col("low").alias("context"), "low", "high", "anchor", "bucket", "n", data.alias("data"))
+    return ranges.join(held, same).select("doc_id", "text_key", F.col("low").alias("context"), *RANGE, data.alias("data"))
 
 
 def repeated_starts(texts: DataFrame) -> DataFrame:
@@ -160,16 +190,12 @@ def repeated_starts(texts: DataFrame) -> DataFrame:
     Takes doc_id, text_key and the text as binary `data`. Ranges may overlap or touch.
     """
     source = texts.withColumn("context", F.lit(0))
-    first = stored(_emit(source, KEY, lambda batch, i: first_ranges(_bytes(batch, "data", i))), "ranges")
-    repeated, unsettled = _settle(first.where("n > 0"), "kinds")
+    first = stored(_emit(source, _ranges_of_texts), "ranges")
+    repeated, unsettled = _settle(first.where("n > 0"), "together")
     repeated = repeated.unionByName(first.where("n = 0").select("doc_id", "text_key", "low", "high"))
     for step in SPLITS:
-
-        def smaller(batch: pa.RecordBatch, i: int, step: int = step) -> np.ndarray:
-            return split_range(_bytes(batch, "data", i), *(batch.column(c)[i].as_py() for c in ("low", "high", "anchor", "bucket", "n")), step)
-
         source = stored(_with_bytes(unsettled, source), "contexts")
-        found, unsettled = _settle(stored(_emit(source, KEY, smaller), "ranges"), "kinds")
+        found, unsettled = _settle(stored(_emit(source, _smaller_ranges(step)), "ranges"), "together")
         repeated = repeated.unionByName(found)
     return repeated
 
