@@ -86,3 +86,10 @@ def test_result_ignores_partitioning(spark, sf_small):
 @pytest.mark.parametrize("name", ["stable_stock_screen"])
 def test_matches_sql(spark, sf_small, name):
     assert_same(getattr(jobs, name)(spark, sf_small), duck(sf_small), expected_sql(name), rel=1e-6)
+
+
+def test_flat_fractional_prices_have_no_trend(spark):
+    for price in (23.1, 0.1, 17.3):
+        bars = _bars(spark, [price] * 40)
+        trend = screen.average_trend(screen.moving_average(bars, 20, out="ma20")).first()
+        assert trend["slope"] == 0 and trend["r2"] == 1

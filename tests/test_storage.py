@@ -55,11 +55,26 @@ def test_screen_append_doubles_unless_replacing(spark, scratch):
     storage.screen_append(result, f"{scratch}/h")
     storage.screen_append(result, f"{scratch}/h")
     assert spark.read.parquet(f"{scratch}/h").count() == 2
-    storage.screen_append(result, f"{scratch}/r", replace_date=True)
-    storage.screen_append(result, f"{scratch}/r", replace_date=True)
+    for _ in range(2):
+        storage.screen_append(result, f"{scratch}/r", replace=result.select("time"))
     assert spark.read.parquet(f"{scratch}/r").count() == 1
 
 
+def test_a_rerun_without_rows_empties_its_date_only(spark, scratch):
+    before = AS_OF - dt.timedelta(days=1)
+    result = spark.createDataFrame([("A", 0.6, AS_OF), ("B", 0.6, before)], "ticker string, correlation_coefficient float, time date")
+    storage.screen_append(result, f"{scratch}/h", replace=result.select("time"))
+    storage.screen_append(result.limit(0), f"{scratch}/h", replace=result.where("ticker = 'A'").select("time"))
+    assert [r["ticker"] for r in spark.read.schema(result.schema).parquet(f"{scratch}/h").collect()] == ["B"]
+
+    bars = _bars(spark, [(AS_OF, 1, "A", AS_OF)]).drop("fetched_on")
+    for day in (AS_OF, before):
+        storage.write_dated_csv(bars, f"{scratch}/daily", day)
+    storage.write_dated_csv(bars.limit(0), f"{scratch}/daily", AS_OF)
+    assert storage.read_dated_csv(spark, f"{scratch}/daily", AS_OF).count() == 0
+    assert storage.read_dated_csv(spark, f"{scratch}/daily", before).count() == 1
+
+
 def test_merge_counts_and_is_repeatable(spark, scratch):
     path = f"{scratch}/bars"
     before = _bars(spark, [(AS_OF, 10, "A", AS_OF), (AS_OF, 20, "B", AS_OF), (dt.date(2020, 1, 2), 5, "C", AS_OF)])

@@ -78,11 +78,13 @@ def moving_average(bars: DataFrame, n: int = 20, out: str = "ma", min_periods: i
     """Mean of the non-null closes of this bar and up to n-1 earlier bars of the ticker.
 
     Rows, not days. With min_periods = n the average is null until the frame
-    holds n bars (the indicator-board convention).
+    holds n bars (the indicator-board convention). The average of equal closes is
+    exactly that close, so flat prices have no trend.
     """
     w = Window.partitionBy("ticker").orderBy("time")
     frame = w.rowsBetween(1 - n, 0)
-    ma = F.avg("close").over(frame)
+    least = F.min("close").over(frame)
+    ma = F.when(least == F.max("close").over(frame), least).otherwise(F.avg("close").over(frame))
     if min_periods > 1:
         ma = F.when(F.row_number().over(w) >= min_periods, ma)
     return bars.withColumn(out, ma)

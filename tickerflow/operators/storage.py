@@ -95,15 +95,11 @@ def replace_table(df: DataFrame, table: str) -> None:
 
 
 def write_dated_csv(df: DataFrame, root: str, as_of: dt.date) -> None:
-    """Write rows as CSV with a header under snapshot_date = as_of, replacing only that date."""
-    (
-        df.withColumn("snapshot_date", F.lit(as_of))
-        .write.partitionBy("snapshot_date")
-        .mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .csv(root)
-    )
+    """Write rows as CSV with a header under snapshot_date = as_of, replacing only that date.
+
+    The date's folder is the target itself, so a rerun without rows leaves none behind.
+    """
+    df.write.mode("overwrite").option("header", True).csv(f"{root}/snapshot_date={as_of.isoformat()}")
 
 
 def read_dated_csv(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
@@ -113,22 +109,27 @@ def read_dated_csv(spark: SparkSession, root: str, as_of: dt.date) -> DataFrame:
     return df.where(F.col("snapshot_date") == F.lit(as_of)).select(*BAR_COLUMNS)
 
 
-def screen_append(result: DataFrame, path: str, replace_date: bool = False) -> None:
+def screen_append(result: DataFrame, path: str, replace: DataFrame | None = None) -> None:
     """Append a screen result to its history, partitioned by time.
 
-    With replace_date the dates present in the result are replaced, so a
-    rerun for the same date does not double its rows.
+    With `replace`, one column with the dates that were screened, the result
+    replaces what the history holds for them, also where it has no rows.
     """
     # Each date goes to one task, so it is written as one file. The count is
     # explicit: a screen result is small, and left to AQE its partitions would
     # coalesce into one task that creates every date's file in turn.
     n = result.sparkSession.sparkContext.defaultParallelism
     writer = result.repartition(n, "time").write.partitionBy("time")
-    if replace_date:
-        writer = writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
-        writer = writer.mode("append")
-    writer.parquet(path)
+    if replace is None:
+        writer.mode("append").parquet(path)
+        return
+    writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+    # A dynamic overwrite leaves a partition alone that gets no rows: those dates are emptied one by one.
+    stored = result.sparkSession.read.schema(result.schema).parquet(path).select("time").distinct()
+    screened = replace.toDF("time").distinct()
+    stale = stored.join(screened, "time", "left_semi").join(result.select("time").distinct(), "time", "left_anti")
+    for row in stale.collect():
+        result.limit(0).drop("time").write.mode("overwrite").parquet(f"{path}/time={row.time.isoformat()}")
 
 
 def merge_bars(spark: SparkSession, table_path: str, source: DataFrame) -> dict[str, int]:
