@@ -17,15 +17,18 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import regex
 import tiktoken
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Text at the end of a chunk that may still change a boundary before it, e.g. a cut "'ll".
 UNSURE = 4
+#: Texts encoded before their ids leave the Python worker.
+ROWS_AT_ONCE = 500
 
 
 @lru_cache(maxsize=2)
@@ -71,11 +74,13 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
     ranks_file = Path(ranks_path).read_bytes()
     rows = docs.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
-    @pandas_udf("binary")
-    def encode_short(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def encode_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, _ = _encoding(ranks_file)
-        for batch in texts:
-            yield pd.Series([_ids(encoding, t) for t in batch], dtype=object)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
+                part = batch.slice(at, ROWS_AT_ONCE)
+                ids = pa.array([_ids(encoding, t) for t in part.column("text").to_pylist()], pa.binary())
+                yield pa.RecordBatch.from_arrays([part.column("key"), ids], names=["key", "token_ids"])
 
     def pre_tokenise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -91,19 +96,19 @@ def encode(docs: DataFrame, ranks_path: str, key: str = "doc_id", text: str = "t
 
     key_type = rows.schema["key"].dataType.simpleString()
     is_long = F.length("text") > chunk_chars + overlap
-    short = rows.where(~is_long).select("key", encode_short("text").alias("token_ids"))
+    short = rows.where(~is_long).mapInArrow(encode_short, f"key {key_type}, token_ids binary")
     last = F.ceil((F.length("text") - overlap) / chunk_chars) - 1  # the last chunk is longer than an overlap
     chunks = F.transform(F.sequence(F.lit(0).cast("long"), last), lambda i: F.substring("text", i.cast("int") * chunk_chars + 1, F.lit(chunk_chars + overlap)))
     long = (
         rows.where(is_long)
         .groupBy("key", "text")
         .agg(F.count("*").alias("copies"))
-        .select("key", F.xxhash64("text").alias("text_key"), "copies", F.posexplode(chunks).alias("pos", "chunk"))
+        .select(F.col("key").cast("string"), F.xxhash64("text").alias("text_key"), "copies", F.posexplode(chunks).alias("pos", "chunk"))
         .repartition("key", "text_key", "pos")
-        .mapInPandas(pre_tokenise, f"key {key_type}, text_key long, copies long, pos int, chunk string, head array<int>, tail array<int>")
+        .mapInPandas(pre_tokenise, f"key string, text_key long, copies long, pos int, chunk string, head array<int>, tail array<int>")
         .groupBy("key", "text_key")
-        .applyInPandas(encode_pieces, f"key {key_type}, copies long, token_ids binary")
-        .select("key", "token_ids", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy"))
+        .applyInPandas(encode_pieces, "key string, copies long, token_ids binary")
+        .select(F.col("key").cast(key_type), "token_ids", F.explode(F.sequence(F.lit(1).cast("long"), F.col("copies"))).alias("copy"))
         .drop("copy")
     )
     return short.unionByName(long).withColumnRenamed("key", key)
@@ -113,10 +118,13 @@ def decode(token_ids: Column, ranks_path: str) -> Column:
     """The raw bytes of each row's tokens, concatenated. They need not be valid UTF-8."""
     ranks_file = Path(ranks_path).read_bytes()
 
-    @pandas_udf("binary")
-    def decoded(ids: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @arrow_udf("binary")
+    def decoded(ids: pa.Array) -> pa.Array:
         _, by_id = _encoding(ranks_file)
-        for batch in ids:
-            yield pd.Series([b"".join(map(by_id.__getitem__, np.frombuffer(i, "<u4").tolist())) for i in batch], dtype=object)
+        done = [pa.array([], pa.binary())]
+        for at in range(0, len(ids), ROWS_AT_ONCE):
+            part = (np.frombuffer(i.as_buffer(), "<u4").tolist() for i in ids.slice(at, ROWS_AT_ONCE))
+            done.append(pa.array([b"".join(map(by_id.__getitem__, i)) for i in part], pa.binary()))
+        return pa.concat_arrays(done)
 
     return decoded(F.coalesce(token_ids, F.lit(b"")))
