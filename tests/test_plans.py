@@ -4,7 +4,9 @@ import contextlib
 import io
 import re
 
-from tickerflow.plans import market_jobs, screen_jobs
+import pytest
+
+from tickerflow.plans import alert_jobs, daily_jobs, market_jobs, screen_jobs
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -78,3 +80,12 @@ def test_backfill_skips_bars_before_its_range_at_the_scan(spark, sf_small):
 
     main = _main_plan(_plan(screen_backfill(read_table(spark, sf_small, "daily_bars"))))
     assert re.search(r"PushedFilters: \[.*GreaterThanOrEqual\(time,ScalarSubquery", main)
+
+
+@pytest.mark.parametrize("job", [
+    market_jobs.latest_quotes, screen_jobs.tick_stable_stock_screen, screen_jobs.tick_uptrend_screen,
+    daily_jobs.hourly_board_from_ticks, daily_jobs.tick_hourly_buy_alerts, alert_jobs.subscription_match,
+])
+def test_last_prices_send_no_single_trade_or_snapshot(spark, sf_small, job):
+    shuffles = _exchanges(_plan(job(spark, sf_small)))
+    assert shuffles and not any("trade_id" in s or "captured_at" in s for s in shuffles)

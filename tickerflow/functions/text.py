@@ -14,20 +14,6 @@ def normalize_ticker(c: Column | str) -> Column:
     return F.upper(F.trim(F.col(c) if isinstance(c, str) else c))
 
 
-def watchlist_frame(spark, watchlist: str, normalize: bool = False) -> DataFrame:
-    """A literal watchlist as rows (ticker, watch_pos), positions in written order.
-
-    The list is a handful of tickers typed by a person, so it is built on the
-    driver and is safe to broadcast.
-    """
-    items = [t.strip().upper() if normalize else t for t in watchlist.split(",")]
-    seen: list[str] = []
-    for t in items:
-        if t and t not in seen:
-            seen.append(t)
-    return spark.createDataFrame([(t, i + 1) for i, t in enumerate(seen)], "ticker string, watch_pos int")
-
-
 def explode_watchlists(lists: DataFrame, text_col: str = "tickers") -> DataFrame:
     """Split each row's comma-separated tickers into clean rows with a 1-based position.
 

@@ -58,6 +58,15 @@ def _ohlcv(period: Column, name: str, ticks: DataFrame, with_count: bool) -> Dat
     return dedup_ticks(ticks, "ticker", "ts", "price", "size").withColumn(name, period).groupBy("ticker", name).agg(*aggs)
 
 
+def closes_from_ticks(ticks: DataFrame, period: Column, name: str) -> DataFrame:
+    """Last price per ticker and period, where only the close of a bar is needed.
+
+    A replayed trade can't change which trade is last, so no trade is shuffled
+    to drop it: each task sends one row per ticker and period.
+    """
+    return ticks.withColumn(name, period).groupBy("ticker", name).agg(F.max_by("price", trade_order_key()).alias("close"))
+
+
 def bars_from_ticks(ticks: DataFrame) -> DataFrame:
     """Daily OHLCV bars per ticker and exchange-local trading day.
 

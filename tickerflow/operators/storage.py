@@ -214,7 +214,9 @@ def append_once(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]
     fresh = rows.dropDuplicates(keys).withColumn("day", utc_day(day_of))
     try:
         sent = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
         sent = None
     if sent is not None:
         days = F.broadcast(fresh.select("day").distinct())

@@ -92,9 +92,10 @@ def latest_quotes(ticks: DataFrame) -> DataFrame:
     """Last trade of each ticker on the latest trading day, with the previous day's last price.
 
     One aggregate per (ticker, day) keeps each day's last trade, so the
-    per-ticker window only sees one row per trading day.
+    per-ticker window only sees one row per trading day. Replayed trades can't
+    change it, so they aren't dropped first.
     """
-    t = _daily(ticks, "price", "size").withColumn("_k", trade_order_key())
+    t = ticks.withColumns({"day": exchange_day("ts"), "_k": trade_order_key()})
     last = t.groupBy("ticker", "day").agg(
         F.max_by("price", "_k").alias("matched_price"),
         F.max_by("size", "_k").alias("matched_volume"),

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.functions.text import DEFAULT_WATCHLIST, alert_text
+from tickerflow.functions.timecols import utc_hour
 from tickerflow.operators import analytics, indicators
 from tickerflow.operators.board import first_per_group
-from tickerflow.operators.bars import closes, hourly_bars_from_ticks, latest_fetch_bars
+from tickerflow.operators.bars import closes, closes_from_ticks, latest_fetch_bars
 from tickerflow.sources.tables import read_table
 
 
@@ -85,7 +86,7 @@ def snapshot_calendar(spark: SparkSession, root: str) -> DataFrame:
 
 
 def hourly_board_from_ticks(spark: SparkSession, root: str) -> DataFrame:
-    return indicators.hourly_macd_board(hourly_bars_from_ticks(read_table(spark, root, "trade_ticks")))
+    return indicators.hourly_macd_board(closes_from_ticks(read_table(spark, root, "trade_ticks"), utc_hour("ts"), "bar_start"))
 
 
 def tick_hourly_buy_alerts(spark: SparkSession, root: str, watchlist: str = DEFAULT_WATCHLIST) -> DataFrame:
@@ -97,7 +98,7 @@ def tick_hourly_buy_alerts(spark: SparkSession, root: str, watchlist: str = DEFA
     items = watchlist.split(",")
     pos = F.array_position(F.array(*[F.lit(t) for t in items]), F.col("ticker")).cast("int")
     ticks = read_table(spark, root, "trade_ticks").where(F.col("ticker").isin(items))
-    board = indicators.hourly_macd_board(hourly_bars_from_ticks(ticks))
+    board = indicators.hourly_macd_board(closes_from_ticks(ticks, utc_hour("ts"), "bar_start"))
     buys = board.where(F.col("macd_signal") == "Buy").withColumn("watch_pos", pos)
     first = first_per_group(buys, ["snapshot_ts"], ["watch_pos"])
     return first.select(

@@ -61,10 +61,6 @@ def quote_scan(spark: SparkSession, root: str, watchlist: str = "KVB,TLN") -> Da
     return depth.quote_scan(_depth(spark, root), watchlist)
 
 
-def quote_publish_rows(spark: SparkSession, root: str) -> DataFrame:
-    return depth.quote_messages(_depth(spark, root))
-
-
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
     decoded = messages.decode_messages(read_table(spark, root, "quote_messages"))
     return decoded.select("message_id", "publish_time", *messages.DECODED_COLUMNS, "reject_reason")

@@ -85,7 +85,7 @@ def _tick_screen_input(spark: SparkSession, root: str, days: int = 90, n: int =
     start = ticks.agg(exchange_day_start(first_day)).scalar()
     anchor = F.date_add(exchange_day(start), days)
     in_range = (F.col("ts") >= start) & exchange_day("ts").between(F.date_sub(anchor, days), anchor)
-    bars = bar_ops.bars_from_ticks(ticks.where(in_range))
+    bars = bar_ops.closes_from_ticks(ticks.where(in_range), exchange_day("ts"), "time")
     averaged = screen.moving_average(bars, n, out="ma20").where("ma20 IS NOT NULL")
     return averaged, anchor
 
