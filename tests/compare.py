@@ -11,7 +11,7 @@ import pandas as pd
 
 TABLES = [
     "listings", "daily_bars", "trade_ticks", "depth_quotes", "quote_messages", "board_rows",
-    "subscribers", "subscriptions", "watchlists",
+    "subscribers", "subscriptions", "watchlists", "depth_feed_log", "quote_landings", "alert_outbox", "alert_sends",
 ]
 
 

@@ -3,10 +3,10 @@
 import pytest
 
 from tickerflow.expected_sql import all_expected_sql
-from tickerflow.plans import alert_jobs, daily_jobs, market_jobs, screen_jobs, storage_jobs
+from tickerflow.plans import alert_jobs, daily_jobs, market_jobs, monitoring_jobs, screen_jobs, storage_jobs
 from tests.compare import assert_same, duck
 
-MODULES = [screen_jobs, daily_jobs, market_jobs, alert_jobs]
+MODULES = [screen_jobs, daily_jobs, market_jobs, alert_jobs, monitoring_jobs]
 # Jobs whose batch function has another name than its SQL statement.
 ALIASES = {"hourly_buy_alert": alert_jobs.hourly_buy_alerts}
 STREAMS = {"intraday_bar_stream", "heavy_hitter_tickers_stream", "message_dedup_stream", "quote_ingest_stream",

@@ -17,10 +17,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickerflow.plans import alert_jobs, daily_jobs, market_jobs, screen_jobs, storage_jobs
+from tickerflow.plans import alert_jobs, daily_jobs, market_jobs, monitoring_jobs, screen_jobs, storage_jobs
 from tickerflow.streaming import jobs as stream_jobs
 
-JOB_MODULES = [screen_jobs, daily_jobs, market_jobs, alert_jobs, storage_jobs, stream_jobs]
+JOB_MODULES = [screen_jobs, daily_jobs, market_jobs, alert_jobs, monitoring_jobs, storage_jobs, stream_jobs]
 
 
 def _is_job(fn) -> bool:

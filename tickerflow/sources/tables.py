@@ -47,6 +47,13 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
         *[(f"{side}_{n}_{part}", _D) for side in ("ask",) for n in (1, 2, 3) for part in ("price", "volume")],
         ("matched_price", _D), ("matched_volume", _D), ("total_volume", _D), ("foreign_net_volume", _D),
     ),
+    "depth_feed_log": _schema(("ticker", _S), ("captured_at", _TS)),
+    "quote_landings": _schema(("message_id", _L), ("landed_at", _TS)),
+    "alert_outbox": _schema(
+        ("alert_id", _L), ("snapshot_ts", _TS), ("subscriber_id", _L), ("chat_id", _L), ("ticker", _S),
+        ("alert_text", _S), ("queued_at", _TS),
+    ),
+    "alert_sends": _schema(("alert_id", _L), ("attempted_at", _TS), ("status", _S)),
     "quote_messages": _schema(("message_id", _L), ("publish_time", _TS), ("data", _S)),
     "board_rows": _schema(
         ("snapshot_ts", _TS), ("board_pos", _I), ("ticker", _S), ("price", _D), ("volume_vs_5d_avg", _D),
