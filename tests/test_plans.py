@@ -89,3 +89,35 @@ def test_backfill_skips_bars_before_its_range_at_the_scan(spark, sf_small):
 def test_last_prices_send_no_single_trade_or_snapshot(spark, sf_small, job):
     shuffles = _exchanges(_plan(job(spark, sf_small)))
     assert shuffles and not any("trade_id" in s or "captured_at" in s for s in shuffles)
+
+
+def test_fanout_moves_once_without_a_sort(spark, sf_small):
+    from tickerflow.operators.board import hourly_buy_alerts
+    from tickerflow.operators.subscribers import alert_fanout
+    from tickerflow.functions.text import DEFAULT_WATCHLIST
+    from tickerflow.sources.tables import read_table
+
+    board, subscriptions, subscribers = (read_table(spark, sf_small, t) for t in ("board_rows", "subscriptions", "subscribers"))
+    alerts = hourly_buy_alerts(board, DEFAULT_WATCHLIST)
+    plan = _plan(alert_fanout(alerts, subscriptions, subscribers).distinct())  # the outbox collapses repeated rows
+    assert "SortAggregate" not in plan
+    moved = [s for s in _exchanges(plan) if "snapshot_ts" in s and "subscriber_id" in s]
+    assert len(moved) == 1
+
+
+def test_backfill_copies_bars_after_the_last_shuffle(spark, sf_small):
+    from tickerflow.operators.backfill import screen_backfill
+    from tickerflow.sources.tables import read_table
+
+    main = _main_plan(_plan(screen_backfill(read_table(spark, sf_small, "daily_bars"))))
+    assert "Generate" in main
+    assert not any(re.search(r"\bD#", s) and "ticker" in s for s in _exchanges(main))
+
+
+def test_correlation_is_spread_over_tasks():
+    from tickerflow.operators.correlation import _blocks
+
+    assert _blocks(0, 512, 8) == _blocks(1, 512, 8) == 1
+    for n, parallelism in [(26, 8), (2_000, 64), (100_000, 1_000)]:
+        blocks = _blocks(n, 512, parallelism)
+        assert blocks * (blocks + 1) // 2 >= parallelism and n / blocks <= 512

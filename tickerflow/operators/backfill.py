@@ -4,7 +4,8 @@ Each bar belongs to the trailing ranges of the (at most days + 1) screen
 dates that follow it, so the replay expands every bar to those dates and
 runs all screens as one grouped plan keyed by (screen date, ticker). The
 expansion is bounded by the range length, not by the data, and there is
-no loop over dates.
+no loop over dates. Bars are dealt by ticker before they expand, so the
+copies never move.
 """
 
 from __future__ import annotations
@@ -33,7 +34,8 @@ def screen_backfill(
     bars = latest_fetch_bars(daily_bars).select("ticker", "time", "close")
     # One scalar subquery bounds the bars (pushed into the scan) and gives the anchor.
     start, anchor = range_bounds(daily_bars, lookback_days - 1 + days)
-    bars = bars.where(F.col("time") >= start)
+    # The number is explicit: left to AQE, few bars would share one task, which then holds all their copies.
+    bars = bars.where(F.col("time") >= start).repartition(bars.sparkSession.sparkContext.defaultParallelism, "ticker")
     # At most lookback_days dates, one row each: a bounded side, safe to broadcast.
     dates = F.broadcast(screen_dates(daily_bars.select("time"), lookback_days, anchor))
     expanded = bars.withColumn("D", F.explode(F.sequence(F.col("time"), F.date_add(F.col("time"), days))))

@@ -2,7 +2,7 @@
 
 Every pair of tickers needs its own Pearson correlation over the dates both
 traded, so the work is a matrix product over dates. It runs as a blocked
-product: tickers are split into blocks of `block_size`, each ticker's
+product: tickers are split into blocks of about `block_size` at most, each ticker's
 return vector (one value per trading date, so bounded by the calendar) is
 sent to the block pairs it belongs to, and each block pair computes its
 correlations with numpy matrix products and keeps only the best `k`
@@ -12,11 +12,15 @@ exact, and no row per ticker pair is ever materialized.
 
 from __future__ import annotations
 
+from math import ceil, sqrt
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerflow.session import checkpoint_root
+
 _CANDIDATE_SCHEMA = "ticker string, partner string, corr double, n_common long"
 
 
@@ -78,6 +82,12 @@ def _top_partners(left: pd.DataFrame, right: pd.DataFrame, k: int, min_common: i
     return out[["ticker", "partner", "corr", "n_common"]]
 
 
+def _blocks(n_tickers: int, block_size: int, parallelism: int) -> int:
+    """Blocks of at most about block_size tickers, and enough for their pairs to keep every task busy."""
+    busy = ceil((sqrt(8 * parallelism + 1) - 1) / 2)  # b blocks make b(b+1)/2 pairs
+    return max(1, min(n_tickers, max(busy, ceil(n_tickers / block_size))))
+
+
 def return_correlation_pairs(
     returns: DataFrame, k: int = 5, min_common: int = 60, block_size: int = 512
 ) -> DataFrame:
@@ -87,41 +97,38 @@ def return_correlation_pairs(
     is over common dates, defined with at least min_common of them and
     nonzero variance on both sides; ties rank by partner name.
     """
-    r = returns.where(F.col("ret").isNotNull()).select("ticker", "time", "ret")
-    # Trading dates and tickers are numbered once; both are bounded (calendar, listing).
-    dates = r.select("time").distinct().withColumn("idx", (F.row_number().over(Window.orderBy("time")) - 1).cast("int"))
-    tickers = r.select("ticker").distinct().withColumn("_ord", F.row_number().over(Window.orderBy("ticker")) - 1)
-    n_tickers = tickers.count()
-    n_blocks = max(1, -(-n_tickers // block_size))
+    spark = returns.sparkSession
+    checkpoint_root(spark)
+    r = returns.where(F.col("ret").isNotNull())
+    # One row per ticker, computed once: the number of tickers sets the number of blocks.
     vectors = (
-        r.join(dates, "time")
-        .groupBy("ticker")
-        .agg(F.sort_array(F.collect_list(F.struct("idx", "ret"))).alias("_v"))
-        .join(tickers, "ticker")
-        .select(
-            "ticker",
-            (F.col("_ord") / block_size).cast("int").alias("block"),
-            F.col("_v.idx").alias("idx"),
-            F.col("_v.ret").alias("rets"),
-        )
+        r.groupBy("ticker")
+        .agg(F.sort_array(F.collect_list(F.struct(F.unix_date("time").alias("day"), "ret"))).alias("_v"))
+        .select("ticker", F.col("_v.day").alias("days"), F.col("_v.ret").alias("rets"))
+        .checkpoint()
     )
+    n_blocks = _blocks(vectors.count(), block_size, spark.sparkContext.defaultParallelism)
     # Each ticker joins the block pairs (p, q), p <= q, that include its block.
     pairs = F.transform(
         F.sequence(F.lit(0), F.lit(n_blocks - 1)),
-        lambda o: F.array(F.least(o, F.col("block")), F.greatest(o, F.col("block"))),
+        lambda o: F.struct(F.least(o, F.col("block")).alias("p"), F.greatest(o, F.col("block")).alias("q")),
     )
-    spread = vectors.select("*", F.explode(pairs).alias("_pq")).select(
-        "ticker", "block", "idx", "rets", F.col("_pq")[0].alias("p"), F.col("_pq")[1].alias("q")
+    spread = (
+        vectors.withColumn("block", F.pmod(F.xxhash64("ticker"), F.lit(n_blocks)).cast("int"))
+        .select("*", F.explode(pairs).alias("_pq"))
+        .select("ticker", "block", "days", "rets", "_pq.*")
+        .repartition(n_blocks * (n_blocks + 1) // 2, "p", "q")  # explicit, as AQE would put small blocks in one task
     )
-    n_dates = dates.agg(F.max("idx")).first()[0] + 1 if n_tickers else 0
 
     def per_block_pair(pdf: pd.DataFrame) -> pd.DataFrame:
         p, q = int(pdf["p"].iloc[0]), int(pdf["q"].iloc[0])
+        dates, place = np.unique(np.concatenate(pdf["days"].to_list()), return_inverse=True)
+        pdf["idx"] = np.split(place, np.cumsum([len(d) for d in pdf["days"]])[:-1])
         left = pdf[pdf["block"] == p].reset_index(drop=True)
         if p == q:
-            return _top_partners(left, left, k, min_common, n_dates, True)
+            return _top_partners(left, left, k, min_common, len(dates), True)
         right = pdf[pdf["block"] == q].reset_index(drop=True)
-        return _top_partners(left, right, k, min_common, n_dates, False)
+        return _top_partners(left, right, k, min_common, len(dates), False)
 
     candidates = spread.groupBy("p", "q").applyInPandas(per_block_pair, _CANDIDATE_SCHEMA)
     w = Window.partitionBy("ticker").orderBy(F.col("corr").desc(), F.col("partner"))

@@ -200,18 +200,22 @@ def read_bar_table(spark: SparkSession, table_path: str) -> DataFrame:
     return _bar_table_rows(spark, table_path).select(*BAR_COLUMNS, "fetched_on")
 
 
-def append_once(spark: SparkSession, rows: DataFrame, path: str, keys: list[str], day_of: str) -> int:
+def append_once(
+    spark: SparkSession, rows: DataFrame, path: str, keys: list[str], day_of: str, moments: DataFrame | None = None
+) -> int:
     """Append to an outbox the rows whose key it does not hold yet; returns how many were appended.
 
-    The outbox is partitioned by the UTC day of the ``day_of`` timestamp, so
-    checking what was sent reads only the days the new rows fall on (the
-    distinct days are bounded by the calendar and broadcast). Rows repeated
-    within the input collapse first, so a key lands once however often a
-    run is repeated. The check and the append are one job: the files read
-    are listed when the job is planned, and the appended files appear only
-    when it commits. The appended count is observed during the write.
+    The outbox is partitioned by the UTC day of the ``day_of`` timestamp, a
+    key or determined by the keys, so checking what was sent reads only the
+    days the new rows fall on (the distinct days are bounded by the calendar
+    and broadcast). ``moments`` is a smaller table with all ``day_of`` values
+    of the rows; without it the rows are computed once more to find their
+    days. Repeated rows collapse first; rows with one key must be equal. The
+    check and the append are one job: the files read are listed when the job
+    is planned, and the appended files appear only when it commits. The
+    appended count is observed during the write.
     """
-    fresh = rows.dropDuplicates(keys).withColumn("day", utc_day(day_of))
+    fresh = rows.distinct().withColumn("day", utc_day(day_of))
     try:
         sent = spark.read.parquet(path)
     except AnalysisException as exc:
@@ -219,9 +223,8 @@ def append_once(spark: SparkSession, rows: DataFrame, path: str, keys: list[str]
             raise
         sent = None
     if sent is not None:
-        days = F.broadcast(fresh.select("day").distinct())
-        earlier = sent.join(days, "day", "left_semi").select("day", *keys)
-        fresh = fresh.join(earlier, ["day", *keys], "left_anti")
+        days = F.broadcast((rows if moments is None else moments).select(utc_day(day_of).alias("day")).distinct())
+        fresh = fresh.join(sent.join(days, "day", "left_semi").select(*keys), keys, "left_anti")
     appended = Observation("appended")
     fresh.observe(appended, F.count(F.lit(1)).alias("n")).write.mode("append").partitionBy("day").parquet(path)
     return int(appended.get["n"])

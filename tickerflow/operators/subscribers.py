@@ -54,13 +54,16 @@ def live_at(ts: Column, inclusive_start: bool = True) -> Column:
 def alert_fanout(alerts: DataFrame, subscriptions: DataFrame, subscribers: DataFrame) -> DataFrame:
     """Each alert delivered once to every active subscriber whose subscription is live at the alert.
 
-    The join is on ticker; AQE splits a popular ticker's partition when it is
-    skewed, and double submissions collapse in the final distinct.
+    Takes one alert per snapshot, so alerts are bounded by the calendar and
+    broadcast, and a popular ticker is no hot key. Double submissions
+    collapse before the one shuffle, which carries only numbers; ticker and
+    text are attached after it.
     """
     subs = normalized(subscriptions).select("subscriber_id", "ticker", "created_at", "cancelled_at")
-    joined = alerts.join(subs, "ticker").where(live_at(F.col("snapshot_ts")))
-    delivered = joined.select("snapshot_ts", "subscriber_id", "ticker", "alert_text").distinct()
-    return delivered.join(active_subscribers(subscribers), "subscriber_id").select(
+    reachable = subs.join(active_subscribers(subscribers), "subscriber_id")
+    live = reachable.join(F.broadcast(alerts.select("snapshot_ts", "ticker")), "ticker").where(live_at(F.col("snapshot_ts")))
+    delivered = live.groupBy("snapshot_ts", "subscriber_id").agg(F.min("chat_id").alias("chat_id"))
+    return delivered.join(F.broadcast(alerts.select("snapshot_ts", "ticker", "alert_text")), "snapshot_ts").select(
         "snapshot_ts", "subscriber_id", "ticker", "chat_id", "alert_text"
     )
 

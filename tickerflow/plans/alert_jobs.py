@@ -8,7 +8,7 @@ from tickerflow.functions.text import DEFAULT_WATCHLIST
 from tickerflow.operators import board as board_ops
 from tickerflow.operators import depth, storage, subscribers
 from tickerflow.operators.screen import stable_stock_screen
-from tickerflow.session import work_dir
+from tickerflow.session import checkpoint_root, work_dir
 from tickerflow.sources.tables import read_table
 
 
@@ -66,11 +66,12 @@ def deliver_alert_fanout(spark: SparkSession, root: str, outbox: str) -> int:
     A (snapshot_ts, subscriber_id) already in the outbox is not appended
     again, so rerunning the job sends nothing twice. Returns the rows added.
     """
-    alerts = board_ops.hourly_buy_alerts(_board(spark, root), DEFAULT_WATCHLIST)
+    checkpoint_root(spark)
+    alerts = board_ops.hourly_buy_alerts(_board(spark, root), DEFAULT_WATCHLIST).checkpoint()
     rows = subscribers.alert_fanout(
         alerts, read_table(spark, root, "subscriptions"), read_table(spark, root, "subscribers")
     )
-    return storage.append_once(spark, rows, outbox, FANOUT_KEYS, "snapshot_ts")
+    return storage.append_once(spark, rows, outbox, FANOUT_KEYS, "snapshot_ts", moments=alerts)
 
 
 def subscription_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
@@ -79,8 +80,9 @@ def subscription_churn_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 def alert_volume_by_hour(spark: SparkSession, root: str) -> DataFrame:
     """Per board snapshot: hourly alerts produced and chat messages the fan-out sends for them."""
+    checkpoint_root(spark)
     board = _board(spark, root)
-    alerts = board_ops.hourly_buy_alerts(board, DEFAULT_WATCHLIST)
+    alerts = board_ops.hourly_buy_alerts(board, DEFAULT_WATCHLIST).checkpoint()
     fanout = subscribers.alert_fanout(
         alerts, read_table(spark, root, "subscriptions"), read_table(spark, root, "subscribers")
     )
