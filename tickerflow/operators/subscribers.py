@@ -111,6 +111,17 @@ def subscription_match(subscriptions: DataFrame, latest_quotes: DataFrame) -> Da
     )
 
 
+def followed_quotes(quotes: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """The quotes whose ticker has a live subscription at captured_at, each once however many follow it.
+
+    Of the subscriptions that end together the earliest covers the others, so
+    all uncancelled ones of a popular ticker are one row before the join.
+    """
+    spans = normalized(subscriptions).groupBy("ticker", "cancelled_at").agg(F.min("created_at").alias("created_at"))
+    spans = spans.withColumnRenamed("ticker", "followed")
+    return quotes.join(spans, (F.col("ticker") == F.col("followed")) & live_at(F.col("captured_at")), "left_semi")
+
+
 def subscription_churn_by_month(subscriptions: DataFrame) -> DataFrame:
     """Per ticker and UTC month: subscriptions created, cancelled, and live at the month's end.
 
