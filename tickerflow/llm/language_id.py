@@ -7,7 +7,6 @@ the classifiers' margins wins, so single wrong bits are outvoted. A near tie is
 
 from __future__ import annotations
 
-import re
 from dataclasses import dataclass
 from math import ceil, log2
 
@@ -19,7 +18,6 @@ from pyspark.sql.functions import pandas_udf
 
 BUCKETS = 1 << 13
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
 BLOCK = 1 << 20
 #: ASCII bytes that aren't letters count as spaces.
 FOLD = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint32)
@@ -35,6 +33,11 @@ class LanguageCodes:
     bias: np.ndarray
 
 
+def has_letter(text: str) -> bool:
+    """True if any character is a letter; fractions and raised digits aren't."""
+    return any(map(str.isalpha, text))
+
+
 def ngram_shares(text: str) -> np.ndarray:
     """Hashed counts of the three-byte n-grams in the whole text, scaled to unit length."""
     data = b" " + text.lower().encode("utf-8", "replace") + b" "
@@ -82,7 +85,7 @@ def train(texts: list[str], languages: list[str], rounds: int = 150, rate: float
 
 def identify(codes: LanguageCodes, text: str | None, tie: float = 0.1) -> tuple[str, float, bool]:
     """Language, its probability among the known ones, and whether a second one is within `tie` of it."""
-    if not text or not codes.languages or not LETTER.search(text):
+    if not text or not codes.languages or not has_letter(text):
         return UNKNOWN, 0.0, True
     margins = ngram_shares(text) @ codes.weights + codes.bias
     loss = (np.abs(margins) * np.logaddexp(0, -codes.code * margins)).sum(1)  # sure bits weigh more
@@ -109,7 +112,7 @@ def fit_languages(docs: DataFrame, max_rows: int = 2_000, max_chars: int = 50_00
     picked = usable.withColumn("place", F.row_number().over(by_hash)).where(F.col("place") <= max(10, max_rows // max(1, n_languages))).collect()
     ids = [row.doc_id for row in picked]
     texts = docs.where(F.col("doc_id").isin(ids) & F.col("lang").isNotNull() & (F.length("text") <= max_chars)).select("doc_id", "text", "lang").limit(2 * len(ids)).collect() if ids else []
-    texts = sorted(row for row in texts if LETTER.search(row.text))
+    texts = sorted(row for row in texts if has_letter(row.text))
     return train([row.text for row in texts], [row.lang for row in texts])
 
 
