@@ -69,3 +69,8 @@ def decode_messages(spark: SparkSession, root: str) -> DataFrame:
 def late_message_report(spark: SparkSession, root: str) -> DataFrame:
     decoded = messages.decode_messages(read_table(spark, root, "quote_messages"))
     return messages.late_messages(decoded, 600)
+
+
+def effective_spread(spark: SparkSession, root: str) -> DataFrame:
+    """What trading really costs: trades against the mid price just before them, per ticker and day."""
+    return depth.effective_spread(read_table(spark, root, "trade_ticks"), read_table(spark, root, "depth_quotes"))
