@@ -8,6 +8,7 @@ blocks such as captions and one-word lines, inherits the label of the nearest de
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
@@ -20,6 +21,18 @@ BLOCK_TAGS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol option p pre section select summary table tbody td tfoot th thead title tr ul".split()
 )
+#: Opening a tag ends the innermost open one of the first list, unless a tag of the second was opened since.
+LIST_LIMITS = "ul ol dl menu table td th section article main aside nav".split()
+IMPLIED_ENDS = {tag: (["p"], []) for tag in BLOCK_TAGS} | {
+    "li": (["li"], LIST_LIMITS),
+    "dt": (["dt", "dd"], LIST_LIMITS),
+    "dd": (["dt", "dd"], LIST_LIMITS),
+    "option": (["option"], ["select", "datalist", "optgroup"]),
+    "optgroup": (["optgroup", "option"], ["select"]),
+    "tr": (["tr"], ["table"]),
+    "td": (["td", "th"], ["table", "tr"]),
+    "th": (["td", "th"], ["table", "tr"]),
+}
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
 HIDDEN_TAGS = set("head script style noscript template svg math iframe object canvas audio video button select textarea form".split())
 SIDE_TAGS = set("nav aside footer menu dialog".split())
@@ -108,6 +121,7 @@ def blocks_of(html: str) -> list[Block]:
     """Visible text blocks in page order. Unclosed and crossing tags are closed with their parents."""
     blocks: list[Block] = []
     stack = [("", False, False, False, 0)]  # tag, hidden, main, side, section
+    places: defaultdict[str, list[int]] = defaultdict(list)  # where in the stack each tag is open
     parts: list[str] = []
     linked = links = sections = 0
 
@@ -118,6 +132,13 @@ def blocks_of(html: str) -> list[Block]:
             blocks.append(Block(text, linked, section, main, side))
         parts, linked = [], 0
 
+    def innermost(tags: list[str]) -> int:
+        return max((places[t][-1] for t in tags if places[t]), default=0)
+
+    def end_from(depth: int) -> None:
+        while len(stack) > depth:
+            places[stack.pop()[0]].pop()
+
     for kind, value, attribute_text in markup(html):
         _, hidden, main, side, section = stack[-1]
         if kind == "text":
@@ -129,22 +150,28 @@ def blocks_of(html: str) -> list[Block]:
             end_block()
         if kind == "close":
             links -= value == "a" and links > 0
-            depth = next((i for i in range(len(stack) - 1, max(0, len(stack) - 64), -1) if stack[i][0] == value), None)
-            if depth:
-                del stack[depth:]
+            ended, limits = IMPLIED_ENDS.get(value, ([], []))
+            depth = innermost([value])
+            if depth > (innermost(limits) if value in ended else 0):
+                end_from(depth)
             continue
         if value in VOID_TAGS:
             parts.append(" ")
             continue
         links += value == "a"
         attributes = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attribute_text)}
-        if value == "p" and stack[-1][0] == "p":
-            stack.pop()  # a paragraph ends where the next begins
+        if value in IMPLIED_ENDS:
+            ended, limits = IMPLIED_ENDS[value]
+            first = min((d for t in ended if places[t] and (d := places[t][-1]) > innermost(limits)), default=0)
+            if first:
+                end_from(first)
+            _, hidden, main, side, section = stack[-1]
         is_main, is_side = value in MAIN_TAGS, _starts_side(value, attributes, main)
         is_hidden = value in HIDDEN_TAGS or "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "").lower()
         if (is_main and not main) or (is_side and not side):
             sections += 1
             section = sections
+        places[value].append(len(stack))
         stack.append((value, hidden or is_hidden, main or is_main, side or is_side, section))
     end_block()
     return blocks
