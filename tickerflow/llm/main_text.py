@@ -34,7 +34,7 @@ IMPLIED_ENDS = {tag: (["p"], []) for tag in BLOCK_TAGS} | {
     "th": (["td", "th"], ["table", "tr"]),
 }
 VOID_TAGS = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN_TAGS = set("head script style noscript template svg math iframe object canvas audio video button select textarea form".split())
+HIDDEN_TAGS = set("head script style noscript template svg math iframe object canvas audio video button select datalist textarea label legend".split())
 SIDE_TAGS = set("nav aside footer menu dialog".split())
 MAIN_TAGS = set("article main".split())
 #: Words in a class, id or role that name a part of the page beside its main text.
@@ -66,6 +66,20 @@ class Block:
     side: bool
 
 
+@dataclass
+class Part:
+    """The page, or an element whose tag or name puts it beside the main text. Some of these are wrappers around the main text."""
+
+    parent: int
+    named: bool = False  # marked by its name alone
+    has_main: bool = False
+    has_article: bool = False
+    has_title: bool = False
+    own: int = 0  # running text outside the parts in it
+    whole: int = 0
+    paragraphs: int = 0
+
+
 TAG_END = re.compile(r"""(?:[^>"']++|"[^"]*+"|'[^']*+')*+>""")
 ATTRIBUTE = re.compile(r"""([^\s=/>"']+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>"']+)))?""")
 NAME = re.compile("[a-zA-Z][^\\s/>]*")
@@ -112,15 +126,41 @@ def markup(html: str) -> Iterator[tuple[str, str, str]]:
             at = end.start()
 
 
-def _starts_side(tag: str, attributes: dict[str, str], main: bool) -> bool:
-    named = " ".join(attributes.get(k, "") for k in ("class", "id", "role"))
-    return tag in SIDE_TAGS or (tag == "header" and not main) or (tag not in {"html", "body"} | MAIN_TAGS and bool(SIDE_WORDS.search(named)))
+def _named_side(attributes: dict[str, str]) -> bool:
+    return bool(SIDE_WORDS.search(" ".join(attributes.get(k, "") for k in ("class", "id", "role"))))
+
+
+def _beside(parts: list[Part]) -> list[bool]:
+    """For each part (the page first, parents before children), whether its text is beside the main text.
+
+    A marked part counts as a wrapper if it holds a main element, or if it holds the first article or the
+    title and more running text than all that is unmarked. Without any unmarked running text, a part that is
+    only named so and holds several paragraphs and most of the page's running text is one as well.
+    """
+    for part in parts:
+        part.whole = part.own
+    for part in reversed(parts[1:]):
+        above = parts[part.parent]
+        above.whole += part.whole
+        above.paragraphs += part.paragraphs
+        above.has_main |= part.has_main
+        above.has_article |= part.has_article
+        above.has_title |= part.has_title
+    beside, unmarked = [False], parts[0].own
+    for part in parts[1:]:
+        holds_text = (part.has_article or part.has_title and part.named) and part.whole > unmarked
+        holds_most = part.named and not unmarked and part.paragraphs > 1 and 2 * part.whole > parts[0].whole
+        beside.append(beside[part.parent] or not (part.has_main or holds_text or holds_most))
+        unmarked += 0 if beside[-1] else part.own
+    return beside
 
 
 def blocks_of(html: str) -> list[Block]:
     """Visible text blocks in page order. Unclosed and crossing tags are closed with their parents."""
     blocks: list[Block] = []
-    stack = [("", False, False, False, 0)]  # tag, hidden, main, side, section
+    stack = [("", False, False, 0, 0)]  # tag, hidden, main, part, section
+    marked, part_of = [Part(0)], []
+    first: dict[str, int] = {}  # part with the first article and the first heading of each upper level
     places: defaultdict[str, list[int]] = defaultdict(list)  # where in the stack each tag is open
     parts: list[str] = []
     linked = links = sections = 0
@@ -128,8 +168,12 @@ def blocks_of(html: str) -> list[Block]:
     def end_block() -> None:
         nonlocal parts, linked
         if text := " ".join("".join(parts).split()):
-            _, _, main, side, section = stack[-1]
-            blocks.append(Block(text, linked, section, main, side))
+            _, _, main, part, section = stack[-1]
+            blocks.append(Block(text, linked, section, main, False))
+            part_of.append(part)
+            if len(text) >= SHORT and linked <= MANY_LINKS * len(text):
+                marked[part].own += len(text)
+                marked[part].paragraphs += 1
         parts, linked = [], 0
 
     def innermost(tags: list[str]) -> int:
@@ -140,7 +184,7 @@ def blocks_of(html: str) -> list[Block]:
             places[stack.pop()[0]].pop()
 
     for kind, value, attribute_text in markup(html):
-        _, hidden, main, side, section = stack[-1]
+        _, hidden, main, part, section = stack[-1]
         if kind == "text":
             if not hidden:
                 parts.append(value)
@@ -162,18 +206,34 @@ def blocks_of(html: str) -> list[Block]:
         attributes = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attribute_text)}
         if value in IMPLIED_ENDS:
             ended, limits = IMPLIED_ENDS[value]
-            first = min((d for t in ended if places[t] and (d := places[t][-1]) > innermost(limits)), default=0)
-            if first:
-                end_from(first)
-            _, hidden, main, side, section = stack[-1]
-        is_main, is_side = value in MAIN_TAGS, _starts_side(value, attributes, main)
+            depth = min((d for t in ended if places[t] and (d := places[t][-1]) > innermost(limits)), default=0)
+            if depth:
+                end_from(depth)
+            _, hidden, main, part, section = stack[-1]
+        is_main, named = value in MAIN_TAGS, _named_side(attributes)
+        by_tag = value in SIDE_TAGS or (value == "header" and not main)
+        is_side = by_tag or (named and value not in {"html", "body"} | MAIN_TAGS)
         is_hidden = value in HIDDEN_TAGS or "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "").lower()
-        if (is_main and not main) or (is_side and not side):
+        if (is_main and not main) or is_side:
             sections += 1
             section = sections
+        if is_side:
+            marked.append(Part(part, named=not by_tag))
+            part = len(marked) - 1
+        if not (hidden or is_hidden):
+            marked[part].has_main |= value == "main"
+            if value in {"h1", "h2"} or (value == "article" and not named):
+                first.setdefault(value, part)
         places[value].append(len(stack))
-        stack.append((value, hidden or is_hidden, main or is_main, side or is_side, section))
+        stack.append((value, hidden or is_hidden, main or is_main, part, section))
     end_block()
+    if "article" in first:
+        marked[first["article"]].has_article = True
+    if title := [first[level] for level in ("h1", "h2") if level in first]:
+        marked[title[0]].has_title = True
+    beside = _beside(marked)
+    for block, part in zip(blocks, part_of):
+        block.side = beside[part]
     return blocks
 
 
