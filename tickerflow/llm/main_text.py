@@ -53,6 +53,10 @@ STOP_WORDS = set(
 WORD = re.compile(r"[^\W\d_]+")
 LONG, SHORT = 140, 40
 MANY_STOP_WORDS, SOME_STOP_WORDS, MANY_LINKS = 0.25, 0.1, 0.5
+#: A page whose stop words have a smaller share of its letters is in a language without a list here.
+KNOWN_LANGUAGE = 0.05
+#: Scripts that write a word in one to three characters, without spaces.
+DENSE_SCRIPT = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af\U00020000-\U0003ffff]")
 
 
 @dataclass
@@ -237,16 +241,28 @@ def blocks_of(html: str) -> list[Block]:
     return blocks
 
 
-def first_label(block: Block) -> bool | None:
-    """True for main text, False for the rest, None where the block alone doesn't tell."""
+def in_known_language(blocks: list[Block]) -> bool:
+    """Whether the stop words tell anything about this page. Links and the parts beside the main text don't count."""
+    words = [w for b in blocks if not b.side and b.linked <= MANY_LINKS * len(b.text) for w in WORD.findall(b.text.lower())]
+    return sum(len(w) for w in words if w in STOP_WORDS) >= KNOWN_LANGUAGE * sum(map(len, words))
+
+
+def first_label(block: Block, known_language: bool = True) -> bool | None:
+    """True for main text, False for the rest, None where the block alone doesn't tell.
+
+    Without a known language, length and links decide. A long block in another alphabet stays open on any page.
+    """
     if block.side or block.linked > MANY_LINKS * len(block.text):
         return False
+    if not known_language:
+        return len(block.text) + 2 * len(DENSE_SCRIPT.findall(block.text)) >= LONG or None
     words = WORD.findall(block.text.lower())
     density = sum(w in STOP_WORDS for w in words) / max(1, len(words))
     if len(block.text) >= LONG and density >= SOME_STOP_WORDS or len(block.text) >= SHORT and density >= MANY_STOP_WORDS:
         return True
     if len(block.text) >= LONG and not block.main and density == 0:
-        return False
+        latin = sum(len(w) for w in words if w[0] < "\u0250")
+        return False if 2 * latin >= sum(map(len, words)) else None
     return None
 
 
@@ -257,7 +273,8 @@ def main_blocks(blocks: list[Block]) -> list[str]:
     about it. Where they disagree the nearer one wins, and main text wins a tie. A section without any
     decided block keeps its open ones if it is marked as main text, or if the page marks none.
     """
-    labels = [first_label(b) for b in blocks]
+    known = in_known_language(blocks)
+    labels = [first_label(b, known) for b in blocks]
     marked = any(b.main for b in blocks)
 
     def nearest(order: range) -> list[tuple[int, bool]]:
