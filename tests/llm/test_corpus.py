@@ -124,6 +124,27 @@ def test_signatures_follow_anchors(spark):
     assert df.select(spot_signatures.likeness(F.array(F.lit(1)), F.array(*map(F.lit, range(9))), 0.5)).first()[0] == 0
 
 
+@pytest.mark.parametrize("text", [" ".join(f"w{i}" for i in range(60)), "the a of and " * 2 + "to in is der", "昨天城里新开了一家图书馆很多人带着孩子来看书"])
+def test_every_part_of_a_text_without_anchors_has_signatures(spark, text):
+    """Six words changed anywhere change the fingerprint, and those of a long text leave most of it."""
+    words = list(text) if " " not in text else text.split()
+    edited = [" ".join([*words[:i], *(f"new{k}" for k in range(6)), *words[i + 6 :]]) for i in range(len(words) - 5)]
+    rows = spark.createDataFrame([(text, e) for e in edited], "a string, b string")
+    alike = [r[0] for r in rows.select(spot_signatures.likeness(spot_signatures.signatures(F.col("a")), spot_signatures.signatures(F.col("b")))).collect()]
+    assert max(alike) < 1 and (len(words) < 60 or min(alike) > 0.5)
+
+
+def test_long_runs_of_anchors_are_read(spark):
+    found = spark.createDataFrame([("fox " + "the of " * 50_000 + "dog",)], "text string").select(spot_signatures.signatures(F.col("text")), F.array(F.hash(F.lit("fox dog")), F.hash(F.lit("dog")))).first()
+    assert sorted(found[0]) == sorted(found[1])
+
+
+def test_anchors_are_counted_over_all_texts(spark):
+    texts = spark.createDataFrame([(f"og x{i} er y{i} og z{i}",) for i in range(50)] + [(None,)], "text string")
+    assert spot_signatures.frequent_words(texts) == ["og", "er"]
+    assert spot_signatures.frequent_words(texts.limit(0)) == []
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates.near_duplicates(none).count() == 0
