@@ -14,6 +14,7 @@ import re
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, batched
 
 import numpy as np
 import pandas as pd
@@ -26,6 +27,8 @@ from tickerflow.llm.spans import SPANS, in_order
 KINDS = ("email", "ip", "card", "phone")
 MAX_TOKENS = 24
 CLAMP = 1e4
+#: Candidates scored at a time, which bounds memory on long stretches.
+BATCH = 4096
 
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 HOST = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
@@ -94,20 +97,25 @@ def span_features(text: str, start: int, stop: int) -> np.ndarray:
     ], dtype=float)
 
 
-def segments(text: str, start: int, stop: int, clamped: list[tuple[int, int, str]]) -> tuple[list[int], list[tuple[int, int]], np.ndarray]:
-    """Token ends of text[start:stop], candidate segments as token ranges, and their features."""
-    ends = [start, *(m.end() for m in TOKEN.finditer(text, start, stop))]
-    ranges = []
+def token_ends(text: str, start: int, stop: int) -> list[int]:
+    return [start, *(m.end() for m in TOKEN.finditer(text, start, stop))]
+
+
+def candidates(text: str, ends: list[int], clamped: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
+    """Candidate segments as token ranges, the clamped spans among them."""
+    missing = dict.fromkeys((bisect_left(ends, a), bisect_left(ends, b)) for a, b, _ in clamped)
     for i, a in enumerate(ends[:-1]):
         for j in range(i + 1, min(i + MAX_TOKENS, len(ends) - 1) + 1):
             if text[ends[j] - 1] == "\n":
                 break
             if (b := ends[j]) - a > 5 and TRIGGER.search(text, a, b) and SEGMENT.fullmatch(text, a, b):
-                ranges.append((i, j))
-    place = {e: k for k, e in enumerate(ends)}
-    ranges = list(dict.fromkeys([*ranges, *((place[a], place[b]) for a, b, _ in clamped)]))
-    features = np.array([span_features(text, ends[i], ends[j]) for i, j in ranges]).reshape(-1, len(FEATURES))
-    return ends, ranges, features
+                missing.pop((i, j), None)
+                yield i, j
+    yield from missing
+
+
+def features_of(text: str, ends: list[int], ranges: list[tuple[int, int]]) -> np.ndarray:
+    return np.array([span_features(text, ends[i], ends[j]) for i, j in ranges]).reshape(-1, len(FEATURES))
 
 
 def best_segments(n_tokens: int, ranges: list[tuple[int, int]], scores: np.ndarray) -> list[tuple[int, int]]:
@@ -184,7 +192,9 @@ def trained_weights(n_examples: int = 500, seed: int = 7, rounds: int = 60, pena
     """Feature weights for each kind, by maximum likelihood on the invented examples."""
     data = []
     for text, truth in made_up_examples(n_examples, seed):
-        ends, ranges, features = segments(text, 0, len(text), [])
+        ends = token_ends(text, 0, len(text))
+        ranges = list(candidates(text, ends, []))
+        features = features_of(text, ends, ranges)
         gold = np.zeros((len(ranges), len(KINDS)))
         for a, b, kind in truth:
             if (span := (ends.index(a), ends.index(b))) in ranges:
@@ -204,7 +214,7 @@ def trained_weights(n_examples: int = 500, seed: int = 7, rounds: int = 60, pena
 def regions(text: str, clamped: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
     """Stretches worth labelling: words with digits or at-signs and the single spaces between them.
 
-    No clamped span (given in order) crosses the end of a stretch.
+    No clamped span (given in order) crosses the end of a stretch, and stretches that touch are one.
     """
     stop, pending = -1, None
     spans = iter([(a, b) for a, b, _ in clamped])
@@ -213,7 +223,7 @@ def regions(text: str, clamped: list[tuple[int, int, str]]) -> Iterator[tuple[in
         a, b = m.span()
         while certain and certain[0] < b:
             a, b, certain = min(a, certain[0]), max(b, certain[1]), next(spans, None)
-        if pending and a <= stop + 1 and a - pending < 400:
+        if pending is not None and a <= stop + 1:
             stop = max(stop, b)
             continue
         if pending is not None:
@@ -229,17 +239,25 @@ def detect(text: str, weights: np.ndarray) -> list[tuple[str, int, int, bool]]:
         return []
     certain = sorted(certain_spans(text))
     found = {(a, b, kind, True) for a, b, kind in certain}
+    starts, reach = [a for a, _, _ in certain], [0, *accumulate((b for _, b, _ in certain), max)]
     for start, stop in regions(text, certain):
-        inside = certain[bisect_left(certain, (start,)) : bisect_left(certain, (stop,))]
-        ends, ranges, features = segments(text, start, stop, inside)
-        scores = features @ weights
-        place = {span: k for k, span in enumerate(ranges)}
-        position = {e: k for k, e in enumerate(ends)}
+        inside = certain[bisect_left(starts, start) : bisect_left(starts, stop)]
+        ends = token_ends(text, start, stop)
+        clamped: dict[tuple[int, int], list[int]] = {}
         for a, b, kind in inside:
-            scores[place[position[a], position[b]], KINDS.index(kind)] += CLAMP
-        for k, kind in best_segments(len(ends) - 1, ranges, scores):
+            clamped.setdefault((bisect_left(ends, a), bisect_left(ends, b)), []).append(KINDS.index(kind))
+        ranges, kept = [], [np.zeros((0, len(KINDS)))]
+        for batch in batched(candidates(text, ends, inside), BATCH):
+            scores = features_of(text, ends, batch) @ weights
+            for k, span in enumerate(batch):
+                for kind in clamped.get(span, ()):
+                    scores[k, kind] += CLAMP
+            good = scores.max(1) > 0  # others can't improve a labelling
+            ranges += [span for span, g in zip(batch, good) if g]
+            kept.append(scores[good])
+        for k, kind in best_segments(len(ends) - 1, ranges, np.concatenate(kept)):
             a, b = ends[ranges[k][0]], ends[ranges[k][1]]
-            if not any(a < y and x < b for x, y, _ in inside):
+            if reach[bisect_left(starts, b)] <= a:  # touches no certain span
                 found.add((a, b, KINDS[kind], False))
     return in_order(found, KINDS)
 
