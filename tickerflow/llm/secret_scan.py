@@ -1,7 +1,7 @@
 """Secrets in text: assignment, cloud-key and hex patterns, plus encodings confirmed by their structure.
 
 A run of base64 or hex is only evidence of a key when it decodes to one. Candidates are decoded and
-parsed: private keys as DER (nested lengths must fit exactly) or in the OpenSSH container, and
+parsed: private keys as DER (nested lengths must fit exactly, and the outer one tells where the key ends) or in the OpenSSH container, and
 signed tokens by their JSON header. Ordinary long words and random runs fail those checks.
 """
 
@@ -28,6 +28,11 @@ LEAST_VALUE, LEAST_ACCESS = 8, 16
 
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]++)\.[A-Za-z0-9_-]++\.[A-Za-z0-9_-]*+")
 BASE64_RUN = re.compile(r"(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{40,}+(?:\r?\n)?)(?:[A-Za-z0-9+/]++(?:\r?\n)?)*+={0,2}")
+#: A key between its marker lines, in any layout, and what such layouts put between the characters of the key.
+PEM = re.compile(r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----([^-]++)-----END")
+PEM_LAYOUT = re.compile(r"\\+(?:u003d|[nrt])|[^A-Za-z0-9+/]")
+#: Line starts that can open a key: a DER sequence or the OpenSSH container.
+KEY_START = re.compile(r"^(?:M[A-I]|b3BlbnNz)", re.M)
 HEX_RUN = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{64,}+")
 OPENSSH = b"openssh-key-v1\0"
 
@@ -74,6 +79,45 @@ def _base64(text: str) -> bytes:
         return b""
 
 
+def _key_end(run: str, start: int) -> int | None:
+    """Where the private key that starts here ends, by the length in its header; None if there is none."""
+    head = _base64(run[start : start + 8])
+    if not head.startswith(b"0"):
+        return len(run.rstrip()) if is_private_key(_base64(run[start:])) else None
+    width = head[1] & 0x7F if head[1] >= 0x80 else 0
+    if width > 4:
+        return None
+    size = 2 + width + (int.from_bytes(_base64(run[start : start + 12])[2 : 2 + width]) if width else head[1])
+    left = -(-size * 4 // 3)  # base64 characters
+    for line in re.compile("[A-Za-z0-9+/]+").finditer(run, start):
+        if left <= len(line[0]):
+            break
+        left -= len(line[0])
+    else:
+        return None
+    end = line.start() + left
+    if end < line.end() or not is_private_key(_base64(run[start:end])):  # a key ends with its line
+        return None
+    return end + len(run[end:]) - len(run[end:].lstrip("="))
+
+
+def _private_keys(text: str) -> set[tuple[int, int]]:
+    """Places of base64 private keys, from the first character of the key to the last."""
+    found = set()
+    for m in PEM.finditer(text):
+        if is_private_key(_base64(PEM_LAYOUT.sub("", m[1]))):
+            lead = re.match(r"(?:\\+[nrt]|[^A-Za-z0-9+/])*+", m[1]).end()
+            tail = re.search(r"(?:\\+[nrt]|[^A-Za-z0-9+/=\\])*$", m[1]).start()
+            found.add((m.start(1) + lead, m.start(1) + tail))
+    for m in BASE64_RUN.finditer(text):
+        done = 0
+        for start in KEY_START.finditer(m[0]):
+            if start.start() >= done and (end := _key_end(m[0], start.start())):
+                found.add((m.start() + start.start(), m.start() + end))
+                done = end
+    return found
+
+
 def _is_token_header(text: str) -> bool:
     try:
         header = json.loads(_base64(text))
@@ -88,7 +132,7 @@ def scan(text: str) -> list[tuple[str, int, int, bool]]:
     found |= {(*m.span(), "access", True) for m in ACCESS.finditer(text) if len(m[0]) >= LEAST_ACCESS}
     found |= {(*m.span(), "hex", True) for m in HEX.finditer(text)}
     found |= {(*m.span(), "signed_token", False) for m in SIGNED_TOKEN.finditer(text) if _is_token_header(m[1])}
-    found |= {(m.start(), m.start() + len(m[0].rstrip()), "private_key", False) for m in BASE64_RUN.finditer(text) if is_private_key(_base64(m[0]))}
+    found |= {(a, b, "private_key", False) for a, b in _private_keys(text)}
     for m in HEX_RUN.finditer(text):
         if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             found.add((*m.span(), "private_key", False))
