@@ -1,18 +1,22 @@
-"""Jobs that compare the stored documents with each other or with benchmark items.
+"""Jobs that compare the stored documents with each other or with benchmark items, or vectors with a codebook.
 
 Each takes a session and the folder of the tables and returns one lazy DataFrame.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickerflow.llm.components import stored
 from tickerflow.llm.decontamination import find_items
 from tickerflow.llm.near_duplicates import near_duplicates
 from tickerflow.llm.repeated_passages import remove_repeated_passages
 from tickerflow.llm.spot_signatures import edited_neighbours
 from tickerflow.llm.text_jobs import documents
+from tickerflow.llm.vector_codes import compress
 
 
 def fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -35,3 +39,16 @@ def near_duplicate_links(spark: SparkSession, folder: str) -> DataFrame:
 def without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document goes with passages that occur elsewhere, and a digest of what stays."""
     return remove_repeated_passages(documents(spark, folder)).select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Code of every vector in hex, its error, the error of all vectors with its label, and a digest of the codebooks.
+
+    label_error is null where the sum doesn't fit 64 bits.
+    """
+    codes, codebook = compress(spark.read.parquet(f"{folder}/embeddings.parquet"))
+    coded = stored(codes, "codes")
+    totals = coded.groupBy(F.col("label").alias("of_label")).agg(F.try_sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, codebook.ravel().tolist())).encode()).hexdigest()
+    joined = coded.join(totals, F.col("label").eqNullSafe(F.col("of_label")))
+    return joined.select(F.col("key").alias("vec_id"), F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))

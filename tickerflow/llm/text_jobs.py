@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickerflow.llm.byte_bpe import decode, encode
+from tickerflow.llm.fill_in_middle import digest_of, original_pieces, rearranged, text_of
 from tickerflow.llm.language_id import fit_languages, language_of
 from tickerflow.llm.language_id import is_held_out as language_held_out
 from tickerflow.llm.main_text import extract_main_text
@@ -20,6 +21,8 @@ from tickerflow.llm.quality import fit_quality, quality_score
 from tickerflow.llm.quality import is_held_out as quality_held_out
 from tickerflow.llm.secret_scan import find_secrets
 from tickerflow.llm.spans import count_rule_spans, rule_spans, spans_text
+from tickerflow.llm.toxicity import fit_toxicity, toxicity_score
+from tickerflow.llm.toxicity import is_held_out as toxicity_held_out
 
 RANKS = "byte_bpe_multi_50k.tiktoken"
 
@@ -77,3 +80,19 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
     docs = documents(spark, folder)
     found = docs.select("doc_id", language_held_out(F.col("doc_id")).alias("held_out"), language_of(F.col("text"), fit_languages(docs)).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"), F.col("found.ambiguous").alias("ambiguous"))
+
+
+def fill_in_middle(spark: SparkSession, folder: str) -> DataFrame:
+    """How every document is cut and rearranged, with digests of the output and of the text restored from it."""
+    cut = rearranged(documents(spark, folder).select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
+    made = cut.withColumns({"output_sha256": digest_of(F.col("text"), F.col("pieces")), "output": text_of(F.col("text"), F.col("pieces"))})
+    restored = digest_of(F.col("output"), original_pieces(F.col("output"), F.col("form")))
+    return made.select("doc_id", F.col("n_lines").alias("n"), "form", "prefix_chars", "middle_chars", "output_sha256", restored.alias("restored_sha256"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, from terms learned on the labels that aren't held out."""
+    docs = documents(spark, folder)
+    model = fit_toxicity(docs, spark.read.parquet(f"{folder}/labels.parquet"))
+    scored = docs.select("doc_id", toxicity_held_out(F.col("doc_id")).alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
