@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickerflow.functions.timecols import MICROS_PER_SECOND, exchange_day, trade_order_key
+from tickerflow.functions.timecols import MICROS_PER_MINUTE, MICROS_PER_SECOND, exchange_day, trade_order_key, truncate_utc
 from tickerflow.operators.bars import dedup_ticks
 
 
@@ -109,3 +109,57 @@ def latest_quotes(ticks: DataFrame) -> DataFrame:
         .where(F.col("day") == latest_day)
         .select("ticker", "matched_price", "matched_volume", "last_ts", "reference_price")
     )
+
+
+def trading_bursts(ticks: DataFrame, idle_minutes: int = 5, min_trades: int = 5) -> DataFrame:
+    """Runs of continuous trading per ticker, ended by `idle_minutes` without a trade, with `min_trades` at least.
+
+    Trades inside one stretch of that length always belong to one run. So trades are first summed up by
+    stretch, and only the stretches of a ticker, which the calendar bounds, are put in order.
+    """
+    idle = idle_minutes * MICROS_PER_MINUTE
+    t = dedup_ticks(ticks.where(F.col("session") == "LO"), "ticker", "ts", "price", "size")
+    t = t.withColumns({"_stretch": truncate_utc("ts", idle), "_k": trade_order_key()})
+    stretches = t.groupBy("ticker", "_stretch").agg(
+        F.min("ts").alias("burst_start"),
+        F.max("ts").alias("burst_end"),
+        F.count(F.lit(1)).alias("n_trades"),
+        F.sum("size").alias("volume"),
+        F.min_by("price", "_k").alias("first_price"),
+        F.max_by("price", "_k").alias("last_price"),
+    )
+    w = Window.partitionBy("ticker").orderBy("_stretch")
+    pause = F.unix_micros("burst_start") - F.unix_micros(F.lag("burst_end").over(w))
+    runs = stretches.withColumn("_new", F.when(pause < idle, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(w))
+    bursts = runs.groupBy("ticker", "_run").agg(
+        F.min("burst_start").alias("burst_start"),
+        F.max("burst_end").alias("burst_end"),
+        F.sum("n_trades").alias("n_trades"),
+        F.sum("volume").alias("volume"),
+        F.min_by("first_price", "_stretch").alias("first_price"),
+        F.max_by("last_price", "_stretch").alias("last_price"),
+    )
+    return bursts.where(F.col("n_trades") >= min_trades).drop("_run")
+
+
+def turnover_totals(ticks: DataFrame, listings: DataFrame) -> DataFrame:
+    """Trades, tickers, volume and turnover by exchange, kind and day, with the totals over any of the three.
+
+    Null stands for all values of a column. Trades are summed up by ticker and day before they meet the
+    listing, so the eight groupings only see one row for each ticker and day.
+    """
+    traded = _daily(ticks, "price", "size").groupBy("ticker", "day").agg(
+        F.count(F.lit(1)).alias("n_trades"),
+        F.sum("size").alias("volume"),
+        F.sum(F.col("price") * F.col("size")).alias("turnover"),
+    )
+    unlisted = F.lit("unlisted")
+    placed = traded.join(listings.select("ticker", "exchange", "kind"), "ticker", "left").withColumns(
+        {"exchange": F.coalesce("exchange", unlisted), "kind": F.coalesce("kind", unlisted)}
+    )
+    return placed.cube("exchange", "kind", "day").agg(
+        F.sum("n_trades").alias("n_trades"),
+        F.count_distinct("ticker").alias("n_tickers"),
+        F.sum("volume").alias("volume"),
+        F.sum("turnover").alias("turnover"),
+    )

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickerflow.functions.text import DEFAULT_WATCHLIST
 from tickerflow.operators import board as board_ops
-from tickerflow.operators import depth, storage, subscribers
+from tickerflow.operators import depth, recommendations, storage, subscribers
 from tickerflow.operators.screen import stable_stock_screen
 from tickerflow.session import checkpoint_root, work_dir
 from tickerflow.sources.tables import read_table
@@ -106,3 +107,10 @@ def subscriber_screen_digest(spark: SparkSession, root: str) -> DataFrame:
 def subscription_match(spark: SparkSession, root: str) -> DataFrame:
     quotes = depth.latest_snapshot(read_table(spark, root, "depth_quotes"))
     return subscribers.subscription_match(read_table(spark, root, "subscriptions"), quotes)
+
+
+def ticker_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Five live tickers for every active subscriber that followers of their tickers follow besides."""
+    follows = subscribers.current_follows(read_table(spark, root, "subscriptions"), read_table(spark, root, "subscribers"))
+    live = read_table(spark, root, "listings").where(F.col("delisted_on").isNull()).select("ticker")
+    return recommendations.ticker_recommendations(follows.join(live, "ticker", "left_semi"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.text import DEFAULT_WATCHLIST, alert_text
 from tickerflow.functions.timecols import utc_hour
-from tickerflow.operators import analytics, indicators
+from tickerflow.operators import analytics, backtest, indicators
 from tickerflow.operators.board import first_per_group
 from tickerflow.operators.bars import closes, closes_from_ticks, latest_fetch_bars
 from tickerflow.sources.tables import read_table
@@ -110,3 +110,7 @@ def return_correlation_pairs(spark: SparkSession, root: str) -> DataFrame:
     from tickerflow.operators.correlation import return_correlation_pairs as top_partners
 
     return top_partners(analytics.daily_returns(_closes(spark, root)), k=5, min_common=60)
+
+
+def macd_strategy_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return backtest.macd_strategy_backtest(_closes(spark, root))

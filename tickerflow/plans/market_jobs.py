@@ -74,3 +74,11 @@ def late_message_report(spark: SparkSession, root: str) -> DataFrame:
 def effective_spread(spark: SparkSession, root: str) -> DataFrame:
     """What trading really costs: trades against the mid price just before them, per ticker and day."""
     return depth.effective_spread(read_table(spark, root, "trade_ticks"), read_table(spark, root, "depth_quotes"))
+
+
+def trading_bursts(spark: SparkSession, root: str) -> DataFrame:
+    return ticks.trading_bursts(_ticks(spark, root))
+
+
+def turnover_totals(spark: SparkSession, root: str) -> DataFrame:
+    return ticks.turnover_totals(_ticks(spark, root), read_table(spark, root, "listings"))
