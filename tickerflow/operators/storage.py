@@ -32,10 +32,10 @@ def ensure_database(spark: SparkSession, name: str, location: str) -> None:
 
 
 def ensure_snapshot_table(spark: SparkSession, table: str) -> None:
-    """A managed CSV table of daily bars with a header, partitioned by snapshot_date."""
+    """A managed CSV table of daily bars with a header, partitioned by snapshot_date. A malformed value fails its readers."""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {table} ({BAR_DDL}, snapshot_date DATE) "
-        "USING csv OPTIONS (header 'true') PARTITIONED BY (snapshot_date)"
+        "USING csv OPTIONS (header 'true', mode 'FAILFAST') PARTITIONED BY (snapshot_date)"
     )
 
 

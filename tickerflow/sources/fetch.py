@@ -1,4 +1,4 @@
-"""Fetch daily bars ticker by ticker from an outside market-data service.
+"""Daily bars for each ticker of a universe, fetched from an outside market-data service or taken from stored fetches.
 
 The service call is the caller's `fetch(ticker, start, end) -> pandas.DataFrame`
 (columns time, open, high, low, close, volume). Tickers are spread over
@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickerflow.operators.bars import latest_fetch_bars
 from tickerflow.sources.tables import BAR_COLUMNS
 
 FETCHED_SCHEMA = (
@@ -59,6 +60,17 @@ def fetch_by_ticker(
     return tickers.mapInPandas(_fetch_partition(fetch, start, end), FETCHED_SCHEMA)
 
 
+def stored_by_ticker(universe: DataFrame, daily_bars: DataFrame, start: dt.date, end: dt.date) -> DataFrame:
+    """What a fetch would return, from the bars that earlier fetches stored: the newest bar of each ticker and day.
+
+    A ticker without bars in the range has one error row, as if its fetch had failed.
+    """
+    bars = latest_fetch_bars(daily_bars.where(F.col("time").between(F.lit(start), F.lit(end)))).select(*BAR_COLUMNS)
+    found = universe.select("ticker").distinct().join(bars, "ticker", "left")
+    error = F.when(F.col("time").isNull(), F.concat(F.lit("no bars stored for "), "ticker"))
+    return found.select(*BAR_COLUMNS, error.alias("error"))
+
+
 def split_fetched(fetched: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Materialize a fetch once (checkpoint: the service is called once per ticker), then split it."""
     done = fetched.checkpoint()
