@@ -82,11 +82,12 @@ def test_repeated_passages_equal_brute_force(docs, rows):
     assert sorted((str(r.doc_id), r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in got) == sorted(want)
 
 
-def test_item_windows_equal_brute_force(spark, docs, rows):
+@pytest.mark.parametrize("most_sent", [decontamination.MOST_SENT, 0])
+def test_item_windows_equal_brute_force(spark, docs, rows, most_sent):
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", (t or "").translate(str.maketrans(decontamination.UPPER, decontamination.LOWER)))
     taken = words(rows[4][1])
     items = [(1, " ".join(taken[95:115]).upper()), (2, "!".join(taken[100:112])), (3, taken[3]), (4, ""), (5, None), (6, "nowhere to be found"), (2, taken[0])]
-    got = decontamination.find_items(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    got = decontamination.find_items(docs, spark.createDataFrame(items, "item_id long, text string"), most_sent).collect()
     want = []
     for i, t in rows:
         have, hit, found = words(t), set(), set()
@@ -145,6 +146,20 @@ def test_anchors_are_counted_over_all_texts(spark):
     assert spot_signatures.frequent_words(texts.limit(0)) == []
 
 
+def test_many_windows_shuffle_words_but_no_texts(spark, docs, capsys):
+    items = spark.createDataFrame([(1, "a b c")], "item_id long, text string")
+    windows = decontamination.item_windows(items)
+    keyed = docs.select("doc_id", F.xxhash64("text").alias("text_key"), decontamination._words(F.col("text")).alias("words"))
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        decontamination._occurrences(keyed, decontamination.with_prefix(windows, docs, False), False).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    moved = re.findall(r"Exchange\s*\nInput \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(word#", capsys.readouterr().out)
+    assert moved and not any("words#" in columns for columns in moved)
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none, items = docs.limit(0), spark.createDataFrame([], "item_id long, text string")
     assert near_duplicates.near_duplicates(none).count() == 0

@@ -25,6 +25,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space as the library sees it, in runs that it can't match in one go.
+LONG_SPACE = regex.compile(r"\p{White_Space}{10000,}+")
 #: Text at the end of a chunk that may still change a boundary before it, e.g. a cut "'ll".
 UNSURE = 4
 #: Texts encoded before their ids leave the Python worker.
@@ -41,7 +43,19 @@ def _encoding(ranks_file: bytes) -> tuple[tiktoken.Encoding, list[bytes]]:
 
 
 def _ids(encoding: tiktoken.Encoding, text: str) -> bytes:
-    return encoding.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes() if text else b""
+    """The ids of a text.
+
+    The pattern takes white space up to a word as one match, but for its last character. Long runs are matched
+    here, since the library would have to track back through them.
+    """
+    done, parts = 0, []
+    for run in LONG_SPACE.finditer(text):
+        stop = run.end() - (run.end() < len(text))
+        parts.append(encoding.encode_to_numpy(text[done : run.start()], disallowed_special=()))
+        parts.append(encoding._encode_single_piece(text[run.start() : stop]))
+        done = stop
+    parts.append(encoding.encode_to_numpy(text[done:], disallowed_special=()))
+    return b"".join(np.asarray(part, "<u4").tobytes() for part in parts)
 
 
 def boundaries(text: str, start: int, stop: int) -> list[int]:

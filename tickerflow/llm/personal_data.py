@@ -38,11 +38,20 @@ PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 TOKEN = re.compile(r"[0-9]+|[A-Za-z]+|.", re.S)
 TRIGGER = re.compile(r"[0-9@]")
-SEGMENT = re.compile(r"[0-9A-Za-z+(][^\n]*[0-9A-Za-z]", re.S)
+#: Where a number or an address can start, with all that can belong to it.
+NUMBER_AHEAD = re.compile(r"[+(]{0,2}[0-9][0-9\x20().-]{5,60}")
+ADDRESS_AHEAD = re.compile(r"[^\s@]{1,64}@[^\s@]++")
+#: Numbers keep to spaces and hyphens or to dots; a code before them may stand in brackets.
+NUMBER = re.compile(r"(?:\+[0-9]{1,3}[\x20.-]?)?(?:\([0-9]{1,5}\)[\x20.-]?)?[0-9]+(?:(?:[\x20-][0-9]+)*|(?:\.[0-9]+)*)")
+ADDRESS = re.compile(r"[0-9A-Za-z][^\s@]*@[^\s@]*[0-9A-Za-z]")
+LEAST_DIGITS, MOST_DIGITS = 7, 19
+
+
+NOT_DIGIT = re.compile("[^0-9]+")
 
 
 def _digits(text: str) -> str:
-    return re.sub("[^0-9]", "", text)
+    return NOT_DIGIT.sub("", text)
 
 
 def luhn(digits: str) -> bool:
@@ -75,7 +84,7 @@ def certain_spans(text: str) -> list[tuple[int, int, str]]:
 FEATURES = (
     "bias", "email shape", "at-sign", "four octets", "octet above 255", "12 to 19 digits", "checksum", "groups of four",
     "one run of digits", "9 to 15 digits", "plus first", "grouped 3-3-4", "area code in brackets", "letters", "few digits", "date shape",
-    "decimal comma or several dots", "glued left", "glued right", "double separator", "space inside",
+    "decimal comma or several dots", "glued left", "glued right", "double separator", "space inside", "number just before", "number just after",
 )
 
 
@@ -93,7 +102,7 @@ def span_features(text: str, start: int, stop: int) -> np.ndarray:
         12 <= n <= 19 and not letters, 12 <= n <= 19 and luhn(digits), len(sizes) > 2 and set(sizes[:-1]) == {4}, len(sizes) == 1, 9 <= n <= 15 and not letters,
         span[0] == "+", sizes[-3:] == (3, 3, 4), bool(re.match(r"(\+[0-9]+ ?)?\([0-9]{3}\)", span)), letters, n < 9, bool(re.fullmatch(r"[0-9]{1,4}([-./])[0-9]{1,2}\1[0-9]{1,4}", span)),
         "," in span or (span.count(".") > 1 and not quad), bool(joined.match(before)), bool(joined.match(after)) or bool(re.match(r"[.,:/-]\d", text[stop : stop + 2])),
-        bool(re.search(r"[ .-]{2}", span)), " " in span,
+        bool(re.search(r"[ .-]{2}", span)), " " in span, bool(re.search(r"[0-9][\s.-]$", text[max(0, start - 2) : start])), bool(re.match(r"[\s.-][0-9]", text[stop : stop + 2])),
     ], dtype=float)
 
 
@@ -105,10 +114,17 @@ def candidates(text: str, ends: list[int], clamped: list[tuple[int, int, str]])
     """Candidate segments as token ranges, the clamped spans among them."""
     missing = dict.fromkeys((bisect_left(ends, a), bisect_left(ends, b)) for a, b, _ in clamped)
     for i, a in enumerate(ends[:-1]):
+        ahead, form = NUMBER_AHEAD.match(text, a), NUMBER
+        if not ahead or sum(map(str.isdigit, ahead[0])) < LEAST_DIGITS:
+            ahead, form = ADDRESS_AHEAD.match(text, a), ADDRESS
+        if not ahead:
+            continue
         for j in range(i + 1, min(i + MAX_TOKENS, len(ends) - 1) + 1):
-            if text[ends[j] - 1] == "\n":
+            b = ends[j]
+            n_digits = len(_digits(text[a:b])) if form is NUMBER else LEAST_DIGITS
+            if b > ahead.end() or n_digits > MOST_DIGITS:
                 break
-            if (b := ends[j]) - a > 5 and TRIGGER.search(text, a, b) and SEGMENT.fullmatch(text, a, b):
+            if b - a > 5 and n_digits >= LEAST_DIGITS and form.fullmatch(text, a, b):
                 missing.pop((i, j), None)
                 yield i, j
     yield from missing
@@ -174,10 +190,11 @@ def made_up_examples(n: int, seed: int) -> Iterator[tuple[str, list[tuple[int, i
         "card": [card],
         "phone": [lambda: f"+{draw.randint(1, 99)} ({area()}) {line()}", lambda: f"({area()}) {line()}", lambda: f"{area()}-{line()}", lambda: f"+{draw.randint(1, 99)} {number(3)} {number(3)} {number(4)}"],
     }
-    others = [  # dates, times, prices, versions, codes and the like
+    others = [  # dates, times, prices, versions, codes, lists of numbers and the like
         lambda: f"{draw.randint(1900, 2030)}-{draw.randint(10, 12)}-{draw.randint(10, 28)}", lambda: f"{number(2)}:{number(2)}:{number(2)}", lambda: f"{number(1)},{number(3)},{number(3)}.{number(2)}",
         lambda: f"{number(1)}.{number(2)}.{number(1)}", lambda: number(draw.randint(6, 24)), failing_card, lambda: f"@{word()}{number(3)}", lambda: f"{number(4)}{word()}{number(9)}", lambda: f"{number(4)} {number(4)} {number(2)}",
         lambda: f"{draw.randint(256, 999)}.{octet()}.{octet()}.{octet()}", lambda: f"{number(3)}-{number(3)}-{number(5)}", lambda: " ".join(number(draw.randint(2, 5)) for _ in range(4)), lambda: f"{number(3)}-{number(1)}-{number(4)}-{number(4)}-{number(1)}",
+        *(lambda s=s, point=point: s.join(number(draw.randint(1, 5)) + point + (number(2) if point else "") for _ in range(draw.randint(4, 9))) for s in (" ", ",", ", ", "\n", "\t", "-") for point in ("", ".")),
     ]
     for _ in range(n):
         kind = draw.choice([*KINDS, "", "", ""])

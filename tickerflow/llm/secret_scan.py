@@ -11,6 +11,9 @@ import base64
 import binascii
 import json
 import re
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import Column
@@ -32,38 +35,45 @@ BASE64_RUN = re.compile(r"(?<![A-Za-z0-9+/])(?:[A-Za-z0-9+/]{40,}+(?:\r?\n)?)(?:
 PEM = re.compile(r"-----BEGIN (?:[A-Z]+ )?PRIVATE KEY-----([^-]++)-----END")
 PEM_LAYOUT = re.compile(r"\\+(?:u003d|[nrt])|[^A-Za-z0-9+/]")
 #: Line starts that can open a key: a DER sequence or the OpenSSH container.
-KEY_START = re.compile(r"^(?:M[A-I]|b3BlbnNz)", re.M)
+KEY_START = re.compile(r"M[A-I]|b3BlbnNz")
+LINE = re.compile(r"[A-Za-z0-9+/]+")
 HEX_RUN = re.compile(r"(?<![0-9A-Fa-f])[0-9A-Fa-f]{64,}+")
 OPENSSH = b"openssh-key-v1\0"
 
 
-def _element(data: bytes, at: int) -> tuple[int, int, int] | None:
+#: Reads some bytes at a place of a candidate, without decoding the rest.
+Read = Callable[[int, int], bytes]
+#: RSA keys have the most elements: nine integers, and one more with several primes.
+MOST_ELEMENTS = 10
+
+
+def _element(read: Read, size: int, at: int) -> tuple[int, int, int] | None:
     """Tag, content start and content end of the DER element at `at`; None if it doesn't fit."""
-    if at + 2 > len(data):
+    head = read(at, 6)
+    if at + 2 > size or len(head) < 2:
         return None
-    tag, size, at = data[at], data[at + 1], at + 2
-    if size >= 0x80:
-        width = size & 0x7F
-        if not 1 <= width <= 4 or at + width > len(data):
+    tag, length, at = head[0], head[1], at + 2
+    if length >= 0x80:
+        width = length & 0x7F
+        if not 1 <= width <= 4 or at + width > size:
             return None
-        size, at = int.from_bytes(data[at : at + width]), at + width
-    return (tag, at, at + size) if at + size <= len(data) else None
+        length, at = int.from_bytes(head[2 : 2 + width]), at + width
+    return (tag, at, at + length) if at + length <= size else None
 
 
-def is_private_key(data: bytes) -> bool:
+def _is_private_key(read: Read, size: int) -> bool:
     """True for an OpenSSH private key, or a DER sequence that starts with a key version and is filled exactly."""
-    if data.startswith(OPENSSH):
-        size = int.from_bytes(data[len(OPENSSH) : len(OPENSSH) + 4])
-        return 0 < size <= len(data) - len(OPENSSH) - 4
-    outer = _element(data, 0)
-    if not outer or outer[0] != 0x30 or outer[2] != len(data):
+    if read(0, len(OPENSSH)) == OPENSSH:
+        return 0 < int.from_bytes(read(len(OPENSSH), 4)) <= size - len(OPENSSH) - 4
+    outer = _element(read, size, 0)
+    if not outer or outer[0] != 0x30 or outer[2] != size:
         return False
     tags, at = [], outer[1]
-    while at < outer[2]:
-        part = _element(data, at)
-        if not part or part[2] > outer[2]:
+    while at < size:
+        part = _element(read, size, at)
+        if not part or len(tags) == MOST_ELEMENTS:
             return False
-        if not tags and not (part[0] == 0x02 and part[2] - part[1] == 1 and data[part[1]] <= 1):
+        if not tags and not (part[0] == 0x02 and part[2] - part[1] == 1 and read(part[1], 1)[0] <= 1):
             return False  # versions 0 and 1 are the only ones in use
         tags.append(part[0])
         at = part[2]
@@ -71,6 +81,10 @@ def is_private_key(data: bytes) -> bool:
     return tags[:9] == [0x02] * 9 or tags[1:3] == [0x30, 0x04] or tags[1:2] == [0x04]
 
 
+def is_private_key(data: bytes) -> bool:
+    return _is_private_key(lambda at, n: data[at : at + n], len(data))
+
+
 def _base64(text: str) -> bytes:
     text = re.sub(r"\s|=", "", text).replace("-", "+").replace("_", "/")
     try:
@@ -79,26 +93,34 @@ def _base64(text: str) -> bytes:
         return b""
 
 
-def _key_end(run: str, start: int) -> int | None:
-    """Where the private key that starts here ends, by the length in its header; None if there is none."""
-    head = _base64(run[start : start + 8])
-    if not head.startswith(b"0"):
-        return len(run.rstrip()) if is_private_key(_base64(run[start:])) else None
-    width = head[1] & 0x7F if head[1] >= 0x80 else 0
-    if width > 4:
-        return None
-    size = 2 + width + (int.from_bytes(_base64(run[start : start + 12])[2 : 2 + width]) if width else head[1])
-    left = -(-size * 4 // 3)  # base64 characters
-    for line in re.compile("[A-Za-z0-9+/]+").finditer(run, start):
-        if left <= len(line[0]):
-            break
-        left -= len(line[0])
-    else:
-        return None
-    end = line.start() + left
-    if end < line.end() or not is_private_key(_base64(run[start:end])):  # a key ends with its line
-        return None
-    return end + len(run[end:]) - len(run[end:].lstrip("="))
+def _keys_in_run(run: str) -> Iterator[tuple[int, int]]:
+    """Places of private keys in a run of base64 lines. A key starts and ends with a line.
+
+    Its header tells how long it is, and only the headers of its elements are decoded. So a line that looks like
+    a start costs the same however long the run is.
+    """
+    lines = [m.span() for m in LINE.finditer(run)]
+    packed = "".join(run[a:b] for a, b in lines)
+    ends = list(accumulate(b - a for a, b in lines))
+    done = 0
+    for (a, b), end in zip(lines, ends):
+        if a < done or not KEY_START.match(run, a):
+            continue
+        start = end - (b - a)
+
+        def read(at: int, n: int) -> bytes:
+            low = start + at // 3 * 4
+            return _base64(packed[low : start + -(-(at + n) // 3) * 4])[at % 3 : at % 3 + n]
+
+        size = (len(packed) - start) * 3 // 4
+        if read(0, 1) == b"0":
+            if not (outer := _element(read, size, 0)):
+                continue
+            size = outer[2]
+        last = bisect_left(ends, start + -(-size * 4 // 3))
+        if last < len(ends) and start + -(-size * 4 // 3) == ends[last] and _is_private_key(read, size):
+            done = lines[last][1]
+            yield a, done + len(run[done : done + 2]) - len(run[done : done + 2].lstrip("="))
 
 
 def _private_keys(text: str) -> set[tuple[int, int]]:
@@ -110,11 +132,7 @@ def _private_keys(text: str) -> set[tuple[int, int]]:
             tail = re.search(r"(?:\\+[nrt]|[^A-Za-z0-9+/=\\])*$", m[1]).start()
             found.add((m.start(1) + lead, m.start(1) + tail))
     for m in BASE64_RUN.finditer(text):
-        done = 0
-        for start in KEY_START.finditer(m[0]):
-            if start.start() >= done and (end := _key_end(m[0], start.start())):
-                found.add((m.start() + start.start(), m.start() + end))
-                done = end
+        found |= {(m.start() + a, m.start() + b) for a, b in _keys_in_run(m[0])}
     return found
 
 
