@@ -12,6 +12,7 @@ from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 from html import unescape
+from itertools import groupby
 
 import pandas as pd
 from pyspark.sql import Column
@@ -37,6 +38,7 @@ VOID_TAGS = set("area base br col embed hr img input link meta param source trac
 HIDDEN_TAGS = set("head script style noscript template svg math iframe object canvas audio video button select datalist textarea label legend".split())
 SIDE_TAGS = set("nav aside footer menu dialog".split())
 MAIN_TAGS = set("article main".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 #: Words in a class, id or role that name a part of the page beside its main text.
 SIDE_WORDS = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|copyright|disqus|footer|masthead|menu|modal|nav|navbar|navigation|newsletter|"
@@ -53,6 +55,8 @@ STOP_WORDS = set(
 WORD = re.compile(r"[^\W\d_]+")
 LONG, SHORT = 140, 40
 MANY_STOP_WORDS, SOME_STOP_WORDS, MANY_LINKS = 0.25, 0.1, 0.5
+#: So many blocks of links in a row are a menu.
+MENU = 3
 #: A page whose stop words have a smaller share of its letters is in a language without a list here.
 KNOWN_LANGUAGE = 0.05
 #: Scripts that write a word in one to three characters, without spaces.
@@ -214,7 +218,8 @@ def blocks_of(html: str) -> list[Block]:
             if depth:
                 end_from(depth)
             _, hidden, main, part, section = stack[-1]
-        is_main, named = value in MAIN_TAGS, _named_side(attributes)
+        # A form counts as named so: it is beside the main text unless it wraps the page. Headings in an article are its own.
+        is_main, named = value in MAIN_TAGS, value == "form" or (_named_side(attributes) and not (main and value in HEADINGS))
         by_tag = value in SIDE_TAGS or (value == "header" and not main)
         is_side = by_tag or (named and value not in {"html", "body"} | MAIN_TAGS)
         is_hidden = value in HIDDEN_TAGS or "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "").lower()
@@ -247,12 +252,25 @@ def in_known_language(blocks: list[Block]) -> bool:
     return sum(len(w) for w in words if w in STOP_WORDS) >= KNOWN_LANGUAGE * sum(map(len, words))
 
 
+def full_of_links(block: Block) -> bool:
+    return block.linked > MANY_LINKS * len(block.text)
+
+
+def single_links(blocks: list[Block]) -> set[int]:
+    """Places of blocks in an article that are links themselves, such as its title, but no row of links like a menu."""
+    found = set()
+    for linked, run in groupby(range(len(blocks)), lambda i: blocks[i].main and not blocks[i].side and full_of_links(blocks[i])):
+        if linked and len(places := list(run)) < MENU:
+            found.update(places)
+    return found
+
+
 def first_label(block: Block, known_language: bool = True) -> bool | None:
     """True for main text, False for the rest, None where the block alone doesn't tell.
 
     Without a known language, length and links decide. A long block in another alphabet stays open on any page.
     """
-    if block.side or block.linked > MANY_LINKS * len(block.text):
+    if block.side or full_of_links(block):
         return False
     if not known_language:
         return len(block.text) + 2 * len(DENSE_SCRIPT.findall(block.text)) >= LONG or None
@@ -275,6 +293,8 @@ def main_blocks(blocks: list[Block]) -> list[str]:
     """
     known = in_known_language(blocks)
     labels = [first_label(b, known) for b in blocks]
+    for i in single_links(blocks):
+        labels[i] = None
     marked = any(b.main for b in blocks)
 
     def nearest(order: range) -> list[tuple[int, bool]]:
