@@ -43,7 +43,7 @@ def test_job_matches_sql_on_odd_rows(spark, odd_dir, name):
 
 WRITING_JOBS = [
     "history_refresh", "daily_extract", "bar_quality_check", "screen_backfill", "screen_forward_returns", "screen_hit_rate",
-    "screen_membership_changes", "fetch_by_ticker",
+    "screen_membership_changes", "fetch_by_ticker", "bar_versions",
 ]
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.timecols import exchange_day, trade_order_key, utc_hour, utc_minute
@@ -89,3 +89,29 @@ def minute_bars_from_ticks(ticks: DataFrame) -> DataFrame:
     """One-minute OHLCV bars per ticker (the batch form of the intraday bar stream)."""
     bars = _ohlcv(utc_minute("ts"), "bar_start", ticks, with_count=True)
     return bars.select("ticker", "bar_start", "open", "high", "low", "close", "volume", "n_trades")
+
+
+def bar_versions(ticks: DataFrame) -> DataFrame:
+    """Every daily bar as it was known at the end of each day (UTC+7) on which trades of it arrived.
+
+    Trades are summed up by arrival day first, so the running values only see one row for each day on which a
+    bar changed.
+    """
+    order = trade_order_key()
+    t = dedup_ticks(ticks, "ticker", "ts", "price", "size", "recv_ts").withColumns({"time": exchange_day("ts"), "known_on": exchange_day("recv_ts"), "_k": order})
+    arrived = t.groupBy("ticker", "time", "known_on").agg(
+        F.min("_k").alias("_first"),
+        F.max("_k").alias("_last"),
+        F.min_by("price", "_k").alias("_open"),
+        F.max("price").alias("high"),
+        F.min("price").alias("low"),
+        F.max_by("price", "_k").alias("_close"),
+        F.sum("size").alias("volume"),
+        F.count(F.lit(1)).alias("n_trades"),
+    )
+    so_far = Window.partitionBy("ticker", "time").orderBy("known_on").rowsBetween(Window.unboundedPreceding, 0)
+    return arrived.select(
+        "ticker", "time", "known_on", F.min_by("_open", "_first").over(so_far).alias("open"), F.max("high").over(so_far).alias("high"),
+        F.min("low").over(so_far).alias("low"), F.max_by("_close", "_last").over(so_far).alias("close"),
+        F.sum("volume").over(so_far).alias("volume"), F.sum("n_trades").over(so_far).alias("n_trades"),
+    )

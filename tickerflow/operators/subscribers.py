@@ -157,3 +157,34 @@ def subscription_churn_by_month(subscriptions: DataFrame) -> DataFrame:
     return per.withColumn("n_live_at_month_end", F.sum("_live").over(running).cast("bigint")).select(
         "ticker", "month", "n_created", "n_cancelled", "n_live_at_month_end"
     )
+
+
+def _without_each(text: Column) -> Column:
+    """The text without its first character, without its second one, and so on."""
+    places = F.sequence(F.lit(1), F.length(text))
+    return F.transform(places, lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+
+
+def _marked(mark: str, texts: Column) -> Column:
+    return F.transform(texts, lambda t, i: F.concat(F.lit(mark), i.cast("string") if mark == "replaced" else F.lit(""), F.lit(":"), t))
+
+
+def mistyped_tickers(subscriptions: DataFrame, subscribers: DataFrame, listings: DataFrame) -> DataFrame:
+    """Followed tickers that were never listed, with the live ticker that each subscriber probably meant.
+
+    That is the most followed one that a single character tells apart. Two texts differ so if they are equal
+    without the character at one place, or if one without some character is the other. Those remainders are
+    joined, so each typed text only meets the tickers close to it, and each is looked up once however many typed it.
+    """
+    typed = current_follows(subscriptions, subscribers).withColumnRenamed("ticker", "typed")
+    typed = typed.join(listings.select(F.col("ticker").alias("typed")), "typed", "left_anti")
+    live = listings.where(F.col("delisted_on").isNull()).select("ticker").distinct()
+    whole = lambda c: F.array(F.col(c))
+    of_ticker = F.concat(_marked("replaced", _without_each(F.col("ticker"))), _marked("left out", _without_each(F.col("ticker"))), _marked("added", whole("ticker")))
+    of_typed = F.concat(_marked("replaced", _without_each(F.col("typed"))), _marked("left out", whole("typed")), _marked("added", _without_each(F.col("typed"))))
+    near = typed.select("typed").distinct().select("typed", F.explode(of_typed).alias("rest"))
+    near = near.join(live.select("ticker", F.explode(of_ticker).alias("rest")), "rest").select("typed", "ticker").distinct()
+    followers = active_subscriber_counts(subscriptions, subscribers).select("ticker", "n_subscribers")
+    ranked = near.join(followers, "ticker", "left").select("typed", F.struct((-F.coalesce("n_subscribers", F.lit(0))).alias("n"), "ticker").alias("found"))
+    meant = ranked.groupBy("typed").agg(F.min("found").alias("found")).select("typed", F.col("found.ticker").alias("suggestion"))
+    return typed.join(active_subscribers(subscribers), "subscriber_id").join(meant, "typed", "left").select("subscriber_id", "typed", "chat_id", "suggestion")

@@ -114,3 +114,7 @@ def ticker_recommendations(spark: SparkSession, root: str) -> DataFrame:
     follows = subscribers.current_follows(read_table(spark, root, "subscriptions"), read_table(spark, root, "subscribers"))
     live = read_table(spark, root, "listings").where(F.col("delisted_on").isNull()).select("ticker")
     return recommendations.ticker_recommendations(follows.join(live, "ticker", "left_semi"))
+
+
+def mistyped_ticker_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return subscribers.mistyped_tickers(*(read_table(spark, root, name) for name in ("subscriptions", "subscribers", "listings")))
