@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tickerflow.functions.timecols import exchange_day, exchange_day_start
 from tickerflow.operators import bars as bar_ops
-from tickerflow.operators import screen
+from tickerflow.operators import backfill, screen
 from tickerflow.sources.tables import read_table
 
 
@@ -101,3 +101,8 @@ def tick_uptrend_screen(spark: SparkSession, root: str) -> DataFrame:
     averaged, anchor = _tick_screen_input(spark, root)
     trend = screen.average_trend(averaged)
     return trend.where("slope > 0 AND r2 >= 0").select("ticker", "slope", "intercept", "r2", anchor.alias("time"))
+
+
+def screen_settings_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Returns over the next 20 bars by length of the moving average and by correlation, to choose the screen's settings."""
+    return backfill.screen_settings_sweep(_bars(spark, root))
