@@ -179,3 +179,30 @@ def test_pipeline_stages_take_effect(spark, odd_dir):
     assert sizes[0] > sizes[1] > sizes[2] > sizes[3] == sizes[4] > 0.6 * sizes[0]
     tokens = corpus_pipeline.STAGES[-1][1](spark, docs, odd_dir)
     assert tokens.count() == sizes[-1]
+
+
+def test_signatures_equal_those_of_a_plain_loop(spark):
+    draw, anchors = random.Random(4), ["the", "of", "und"]
+    vocabulary = anchors * 3 + ["a", "cat", "Dog", "runs", "42", "über", "river", "stone", "light", "paper"]
+    texts = [draw.choice([" ", ", "]).join(draw.choices(vocabulary[draw.choice([0, 7]) :], k=n)) for n in [*range(12), *range(20, 60)]]
+    chains, long_chains = [], []
+    for text in texts:
+        words = text.lower().replace(",", "").split()
+        stretches = [[]]
+        for before, word in zip([None, *words], words):
+            if word not in anchors:
+                stretches[-1].append(word)
+            elif before not in anchors:
+                stretches.append([])
+        if not any(stretches):
+            stretches = [words]
+        chains.append([" ".join(sum(stretches[i : i + 3], [])[:3]) for i in range(len(stretches))])
+        long_chains.append([[" ".join(s[i : i + 3]) for i in range(len(s) - 2)] for s in stretches if len(s) >= 6])
+    every = {c for some in chains for c in some} | {c for some in long_chains for s in some for c in s}
+    hashed = {r.c: r.h for r in spark.createDataFrame([(c,) for c in every], "c string").select("c", F.hash("c").alias("h")).collect()}
+    want = {}
+    for text, after_anchors, in_long in zip(texts, chains, long_chains):
+        least = {min(hashed[c] for c in s[i : i + 4]) for s in in_long for i in range(len(s) - 3)}
+        want[text] = sorted({hashed[c] for c in after_anchors} | least)
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", spot_signatures.signatures(F.col("text"), anchors).alias("s"))
+    assert {r.text: r.s for r in found.collect()} == want
