@@ -158,3 +158,26 @@ def test_rsi_extremes_zones(spark):
     mixed = _frame(spark, [10.0, 11.0] * 10, "FLAT")
     got = {r["ticker"]: r["zone"] for r in indicators.rsi_extremes(rising.union(falling).union(mixed)).collect()}
     assert got == {"UP": "overbought", "DOWN": "oversold"}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_board_differences_use_the_last_bar_before_the_day(spark, data_dir, folder):
+    board = read_table(spark, f"{data_dir}/{folder}", "board_rows")
+    bars = closes(read_table(spark, f"{data_dir}/{folder}", "daily_bars")).select("ticker", "time", "close")
+    names = ["rsi", "macd_hist", "ma20", "ma50", "ma100"]
+    known = {}
+    for r in indicators.indicator_series(indicators.board_averages(bars)).collect():
+        known.setdefault(r.ticker, []).append(r)
+    want = {}
+    for r in board.collect():
+        day = r.snapshot_ts.astimezone(dt.timezone(dt.timedelta(hours=7))).date()
+        bar = max((b for b in known.get(r.ticker, []) if b.time < day), key=lambda b: b.time, default=None)
+        both = [(bar[n], r[n]) if bar else (None, None) for n in names]
+        want[r.snapshot_ts, r.board_pos] = [r.ticker, bar and bar.time, *(None if None in pair else pair[0] - pair[1] for pair in both)]
+    got = indicators.board_differences(board, bars).collect()
+    assert len(got) == len(want)
+    for r in got:
+        expected = want[r.snapshot_ts, r.board_pos]
+        assert list(r[2:4]) == expected[:2]
+        for value, exact in zip(r[4:], expected[2:]):
+            assert (value is None) == (exact is None) and (value is None or value == pytest.approx(exact, abs=6e-5))

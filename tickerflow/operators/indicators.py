@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickerflow.functions.timecols import exchange_day
 from tickerflow.operators.screen import moving_average
 
 BOARD_WINDOWS = (20, 50, 100)
@@ -133,6 +134,24 @@ def rsi_extremes(closes: DataFrame, n: int = 14, high: float = 70.0, low: float
     return last.select("ticker", "time", "close", "rsi", zone.alias("zone")).where(F.col("zone").isNotNull())
 
 
+def board_differences(board: DataFrame, closes: DataFrame) -> DataFrame:
+    """How far each board row's stored indicators lie from those rebuilt from bars: rebuilt minus stored value.
+
+    The rebuilt values are those of the ticker's last bar before the snapshot's exchange day. A board row without
+    such a bar stays, with nulls. Bars and board rows meet in one window per ticker, so there is no range join.
+    """
+    names = ["rsi", "macd_hist", *(f"ma{n}" for n in BOARD_WINDOWS)]
+    series = indicator_series(board_averages(closes.select("ticker", "time", "close")))
+    bars = series.select("ticker", F.col("time").alias("day"), F.lit(1).alias("is_bar"), F.struct("time", *names).alias("bar"))
+    rows = board.select("snapshot_ts", "board_pos", "ticker", *names).distinct()
+    rows = rows.withColumns({"day": exchange_day("snapshot_ts"), "is_bar": F.lit(0)})
+    # On the same day the board rows come first, so they don't see that day's bar.
+    so_far = Window.partitionBy("ticker").orderBy("day", "is_bar").rowsBetween(Window.unboundedPreceding, 0)
+    both = rows.unionByName(bars, allowMissingColumns=True).withColumn("bar", F.last("bar", ignorenulls=True).over(so_far))
+    differences = [F.round(F.col(f"bar.{name}") - F.col(name), 4).alias(f"{name}_diff") for name in names]
+    return both.where("is_bar = 0").select("snapshot_ts", "board_pos", "ticker", F.col("bar.time").alias("bar_time"), *differences)
+
+
 def hourly_macd_board(hourly_bars: DataFrame, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """MACD label per ticker and hour over hourly closes: the hourly indicator board."""
     series = indicator_series(
@@ -144,4 +163,4 @@ def hourly_macd_board(hourly_bars: DataFrame, fast: int = 12, slow: int = 26, si
     )
 
 
-__all__ = ["moving_average", "board_averages", "rsi", "macd", "indicator_board", "rsi_extremes", "hourly_macd_board"]
+__all__ = ["moving_average", "board_averages", "rsi", "macd", "indicator_board", "rsi_extremes", "board_differences", "hourly_macd_board"]

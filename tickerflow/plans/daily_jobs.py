@@ -37,6 +37,11 @@ def indicator_board(spark: SparkSession, root: str) -> DataFrame:
     return indicators.indicator_board(_closes(spark, root))
 
 
+def indicator_board_vs_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Stored board indicators beside those rebuilt from bars, to see whether the feed can be trusted."""
+    return indicators.board_differences(read_table(spark, root, "board_rows"), _closes(spark, root))
+
+
 def rsi_extremes(spark: SparkSession, root: str) -> DataFrame:
     return indicators.rsi_extremes(_closes(spark, root), 14, 70.0, 30.0)
 
