@@ -44,7 +44,16 @@ def dedup_ticks(ticks: DataFrame, *columns: str) -> DataFrame:
     return ticks.distinct()
 
 
-def _ohlcv(period: Column, name: str, ticks: DataFrame, with_count: bool) -> DataFrame:
+def whole_periods(ticks: DataFrame, period: Column, name: str) -> DataFrame:
+    """Bring the trades of each ticker and short period into one task, to be summed up there.
+
+    A few minutes hold few trades of a ticker. Summed up per task first, they would give nearly one row for each
+    trade, and that row is larger than the trade, in memory and in the shuffle.
+    """
+    return ticks.withColumn(name, period).repartition("ticker", name)
+
+
+def _ohlcv(period: Column, name: str, ticks: DataFrame, with_count: bool, short: bool = False) -> DataFrame:
     order = trade_order_key()
     aggs = [
         F.min_by("price", order).alias("open"),
@@ -55,7 +64,9 @@ def _ohlcv(period: Column, name: str, ticks: DataFrame, with_count: bool) -> Dat
     ]
     if with_count:
         aggs.append(F.count(F.lit(1)).alias("n_trades"))
-    return dedup_ticks(ticks, "ticker", "ts", "price", "size").withColumn(name, period).groupBy("ticker", name).agg(*aggs)
+    trades = dedup_ticks(ticks, "ticker", "ts", "price", "size")
+    trades = whole_periods(trades, period, name) if short else trades.withColumn(name, period)
+    return trades.groupBy("ticker", name).agg(*aggs)
 
 
 def closes_from_ticks(ticks: DataFrame, period: Column, name: str) -> DataFrame:
@@ -87,7 +98,7 @@ def hourly_bars_from_ticks(ticks: DataFrame) -> DataFrame:
 
 def minute_bars_from_ticks(ticks: DataFrame) -> DataFrame:
     """One-minute OHLCV bars per ticker (the batch form of the intraday bar stream)."""
-    bars = _ohlcv(utc_minute("ts"), "bar_start", ticks, with_count=True)
+    bars = _ohlcv(utc_minute("ts"), "bar_start", ticks, with_count=True, short=True)
     return bars.select("ticker", "bar_start", "open", "high", "low", "close", "volume", "n_trades")
 
 
