@@ -1,4 +1,7 @@
+import contextlib
 import datetime as dt
+import io
+import re
 
 from pyspark.sql import functions as F
 
@@ -76,3 +79,22 @@ def test_alert_volume_counts_zero_for_quiet_snapshots(spark):
     fanout = spark.createDataFrame([(SNAP, 1), (SNAP, 2)], "snapshot_ts timestamp, subscriber_id bigint")
     got = {r["snapshot_ts"]: (r["n_alerts"], r["n_messages"]) for r in alert_volume(snaps, alerts, fanout).collect()}
     assert got == {SNAP.replace(tzinfo=None): (1, 2), later.replace(tzinfo=None): (0, 0)}
+
+
+def test_watchlist_buy_alerts_are_made_in_blocks_and_not_shuffled(spark):
+    # Made-up lists: 7 is stored twice with other tickers, and the later snapshot is in another month.
+    lists = spark.createDataFrame(
+        [(7, 70, "B,A"), (7, 70, "C,A"), (8, 80, "A, c"), (9, 90, "X")], "watchlist_id long, subscriber_id long, tickers string"
+    )
+    later = SNAP + dt.timedelta(days=40)
+    rows = [(SNAP, 1, "A", 1.0, "Buy"), (SNAP, 2, "B", 2.0, "Sell"), (SNAP, 3, "C", 3.0, "Buy"), (later, 1, "A", 4.0, "Buy"), (later, 2, "B", None, "Buy")]
+    expect = {(7, SNAP, "C", 3.0, 1), (7, later, "B", None, 1), (8, SNAP, "A", 1.0, 1), (8, later, "A", 4.0, 1)}
+    for size in (1, 10_000):
+        out = board.watchlist_buy_alerts(lists, _board(spark, rows), size)
+        got = [(r["watchlist_id"], r["snapshot_ts"].replace(tzinfo=SNAP.tzinfo), r["ticker"], r["price"], r["position"]) for r in out.collect()]
+        assert len(got) == len(expect) and set(got) == expect
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        out.explain(mode="formatted")
+    shuffles = re.findall(r"^\(\d+\) Exchange\s*\nInput.*\[(.*)\]$", text.getvalue(), flags=re.M)
+    assert shuffles and not any("watchlist_id" in s and "snapshot" in s for s in shuffles)
