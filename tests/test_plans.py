@@ -121,3 +121,12 @@ def test_correlation_is_spread_over_tasks():
     for n, parallelism in [(26, 8), (2_000, 64), (100_000, 1_000)]:
         blocks = _blocks(n, 512, parallelism)
         assert blocks * (blocks + 1) // 2 >= parallelism and n / blocks <= 512
+
+
+def test_bursts_sum_up_whole_stretches(spark, sf_small):
+    plan = _plan(market_jobs.trading_bursts(spark, sf_small))
+    whole = [a for a in _exchanges(plan) if re.match(r"hashpartitioning\(ticker#\d+, _stretch#\d+", a)]
+    assert len(whole) == 1 and "REPARTITION_BY_COL" in whole[0]
+    # No sums of single tasks are shuffled.
+    shuffled = re.findall(r"^\(\d+\) Exchange\s*\nInput.*\[(.*)\]$", plan, flags=re.M)
+    assert not any("valueWithMinOrdering" in columns for columns in shuffled)

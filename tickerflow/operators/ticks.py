@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickerflow.functions.timecols import MICROS_PER_MINUTE, MICROS_PER_SECOND, exchange_day, trade_order_key, truncate_utc
-from tickerflow.operators.bars import dedup_ticks
+from tickerflow.operators.bars import dedup_ticks, whole_periods
 
 
 def _daily(ticks: DataFrame, *cols: str) -> DataFrame:
@@ -119,7 +119,7 @@ def trading_bursts(ticks: DataFrame, idle_minutes: int = 5, min_trades: int = 5)
     """
     idle = idle_minutes * MICROS_PER_MINUTE
     t = dedup_ticks(ticks.where(F.col("session") == "LO"), "ticker", "ts", "price", "size")
-    t = t.withColumns({"_stretch": truncate_utc("ts", idle), "_k": trade_order_key()})
+    t = whole_periods(t, truncate_utc("ts", idle), "_stretch").withColumn("_k", trade_order_key())
     stretches = t.groupBy("ticker", "_stretch").agg(
         F.min("ts").alias("burst_start"),
         F.max("ts").alias("burst_end"),
@@ -129,8 +129,13 @@ def trading_bursts(ticks: DataFrame, idle_minutes: int = 5, min_trades: int = 5)
         F.max_by("price", "_k").alias("last_price"),
     )
     w = Window.partitionBy("ticker").orderBy("_stretch")
-    pause = F.unix_micros("burst_start") - F.unix_micros(F.lag("burst_end").over(w))
-    runs = stretches.withColumn("_new", F.when(pause < idle, 0).otherwise(1)).withColumn("_run", F.sum("_new").over(w))
+    apart = lambda end, start: F.coalesce(F.unix_micros(start) - F.unix_micros(end) >= idle, F.lit(True))
+    runs = stretches.withColumns({
+        "_new": apart(F.lag("burst_end").over(w), F.col("burst_start")),
+        "_last": apart(F.col("burst_end"), F.lead("burst_start").over(w)),
+    }).withColumn("_run", F.count_if("_new").over(w))
+    # Most runs are a few trades inside one stretch: they are no bursts and needn't be grouped.
+    runs = runs.where(~(F.col("_new") & F.col("_last") & (F.col("n_trades") < min_trades)))
     bursts = runs.groupBy("ticker", "_run").agg(
         F.min("burst_start").alias("burst_start"),
         F.max("burst_end").alias("burst_end"),
