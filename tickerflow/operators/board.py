@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -116,28 +118,33 @@ def watchlist_expand(watchlists: DataFrame, listings: DataFrame) -> DataFrame:
     )
 
 
-def _first_buys(items: pa.Table, buys: pa.Table) -> pa.Table:
-    """For every list of a block and every snapshot of a month, the Buy whose item comes first in the list."""
-    tickers = pc.unique(buys["ticker"])
-    items = items.filter(pc.is_in(items["ticker"], value_set=tickers))
-    codes = lambda column: column.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
-    place = lambda column: pc.index_in(column, value_set=tickers).to_numpy()
-    lists, snapshots, wanted = codes(items["watchlist_id"]), codes(buys["snapshot"]), place(items["ticker"])
-    buy = np.full((len(tickers), snapshots.max(initial=-1) + 1), -1)
-    buy[place(buys["ticker"]), snapshots] = np.arange(len(buys))
-    # The last items of all lists go first, so that those before them replace them.
-    order = np.lexsort((items["position"].to_numpy(), lists))
-    ranks = np.arange(len(order)) - np.searchsorted(lists[order], lists[order])
-    order = order[np.argsort(ranks, kind="stable")]
-    first = np.full((lists.max(initial=-1) + 1, buy.shape[1]), -1)
-    for same_rank in reversed(np.split(order, np.cumsum(np.bincount(ranks))[:-1])):
-        hit = buy[wanted[same_rank]] >= 0
-        first[lists[same_rank]] = np.where(hit, same_rank[:, None], first[lists[same_rank]])
-    found = np.nonzero(first >= 0)
-    item = first[found]
-    out = items.select(["watchlist_id", "subscriber_id", "ticker", "position"]).take(item)
-    bought = buys.select(["snapshot", "price"]).take(buy[wanted[item], found[1]])
-    return pa.table({c: (out if c in out.column_names else bought)[c] for c in ["watchlist_id", "subscriber_id", "snapshot", "ticker", "price", "position"]})
+def _first_buys() -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The step for one block; an inner function, so that workers don't need this package installed."""
+
+    def first_buys(items: pa.Table, buys: pa.Table) -> pa.Table:
+        """For every list of a block and every snapshot of a month, the Buy whose item comes first in the list."""
+        tickers = pc.unique(buys["ticker"])
+        items = items.filter(pc.is_in(items["ticker"], value_set=tickers))
+        codes = lambda column: column.combine_chunks().dictionary_encode(null_encoding="encode").indices.to_numpy()
+        place = lambda column: pc.index_in(column, value_set=tickers).to_numpy()
+        lists, snapshots, wanted = codes(items["watchlist_id"]), codes(buys["snapshot"]), place(items["ticker"])
+        buy = np.full((len(tickers), snapshots.max(initial=-1) + 1), -1)
+        buy[place(buys["ticker"]), snapshots] = np.arange(len(buys))
+        # The last items of all lists go first, so that those before them replace them.
+        order = np.lexsort((items["position"].to_numpy(), lists))
+        ranks = np.arange(len(order)) - np.searchsorted(lists[order], lists[order])
+        order = order[np.argsort(ranks, kind="stable")]
+        first = np.full((lists.max(initial=-1) + 1, buy.shape[1]), -1)
+        for same_rank in reversed(np.split(order, np.cumsum(np.bincount(ranks))[:-1])):
+            hit = buy[wanted[same_rank]] >= 0
+            first[lists[same_rank]] = np.where(hit, same_rank[:, None], first[lists[same_rank]])
+        found = np.nonzero(first >= 0)
+        item = first[found]
+        out = items.select(["watchlist_id", "subscriber_id", "ticker", "position"]).take(item)
+        bought = buys.select(["snapshot", "price"]).take(buy[wanted[item], found[1]])
+        return pa.table({c: (out if c in out.column_names else bought)[c] for c in ["watchlist_id", "subscriber_id", "snapshot", "ticker", "price", "position"]})
+
+    return first_buys
 
 
 def watchlist_buy_alerts(watchlists: DataFrame, board: DataFrame, lists_per_block: int = 10_000) -> DataFrame:
@@ -155,6 +162,6 @@ def watchlist_buy_alerts(watchlists: DataFrame, board: DataFrame, lists_per_bloc
     items = items.select("*", F.inline(months)).groupBy("block", "month")
     buys = buys.withColumn("block", F.explode(F.sequence(F.lit(0), blocks - 1))).groupBy("block", "month")
     first = items.cogroup(buys).applyInArrow(
-        _first_buys, "watchlist_id long, subscriber_id long, snapshot long, ticker string, price double, position int"
+        _first_buys(), "watchlist_id long, subscriber_id long, snapshot long, ticker string, price double, position int"
     )
     return first.select("watchlist_id", "subscriber_id", F.timestamp_micros("snapshot").alias("snapshot_ts"), "ticker", "price", "position")
