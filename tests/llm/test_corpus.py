@@ -135,6 +135,15 @@ def test_every_part_of_a_text_without_anchors_has_signatures(spark, text):
     assert max(alike) < 1 and (len(words) < 60 or min(alike) > 0.5)
 
 
+def test_scripts_without_spaces_are_looked_up_from_their_first_character_on(spark):
+    below, scripts = "".join(map(chr, range(1, 0xE00))), "Han Hiragana Katakana Thai Lao Khmer Myanmar".split()
+    first = F.lit("".join(map(chr, range(0xE00, 0xD800))) + "\U00020000")
+    plain = "[" + "".join(rf"\p{{Is{s}}}" for s in scripts) + "]"
+    got = spark.range(1).select(F.lit(below).rlike(plain), F.regexp_replace(first, spot_signatures.UNSPACED, "") == F.regexp_replace(first, plain, "")).first()
+    assert tuple(got) == (False, True)
+    assert spot_signatures.UNSPACED.startswith(r"([\u0E00-")
+
+
 def test_long_runs_of_anchors_are_read(spark):
     found = spark.createDataFrame([("fox " + "the of " * 50_000 + "dog",)], "text string").select(spot_signatures.signatures(F.col("text")), F.array(F.hash(F.lit("fox dog")), F.hash(F.lit("dog")))).first()
     assert sorted(found[0]) == sorted(found[1])

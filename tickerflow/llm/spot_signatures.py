op5_spot_signatures: look up no script for Latin letters

Symptom: Fingerprints of documents took 1452 seconds of JVM CPU per input GB, nearly all of it in text functions.
Evidence: In a trial of single steps, the search for scripts without spaces took about three quarters of the time for finding a text's words, which every text goes through three times: it looked up the script of each character. Splitting at " +" also compiles a pattern for each call.
Fix: Scripts are looked up only from U+0E00 on, where the first of them starts. Words have one space between them already, so they are split at " ". The least of neighbouring hashes is taken without copying a slice for each.
Effect: at 0.6 GB of input CPU 1458 -> 949 s, shuffle 0.99 -> 0.99 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 46 -> 28 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 13305 -> 7133 s, shuffle 9.44 -> 9.44 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 169 -> 69 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 0.6 GB of input CPU 700 -> 450 s, shuffle 0.31 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 24 -> 15 s, peak JVM execution memory of a task 42 -> 42 MB.

@@ -20,8 +20,9 @@ CHAIN = 3
 NEIGHBOURS = 4
 #: How many words become anchors at most. They are OUTSTANDING times as frequent as the word at rank COMMON, or the last one.
 MOST_ANCHORS, COMMON, OUTSTANDING = 40, 320, 3
-#: Scripts without spaces between words; each character counts as a word.
-UNSPACED = r"([\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}])"
+#: Scripts without spaces between words; each character counts as a word. None of them has a character
+#: below U+0E00, and looking up the script of every Latin letter would take most of the time.
+UNSPACED = r"([\u0E00-\x{10FFFF}&&[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]])"
 FIRST_KEY = -(2**63)
 
 
@@ -31,7 +32,7 @@ def bind(value: Column, use: Callable[[Column], Column]) -> Column:
 
 
 def plain_words(text: Column) -> Column:
-    """The words in lower case with one space before and after each."""
+    """The words in lower case with one space between them, and one or two at both ends."""
     lower = F.lower(F.coalesce(text, F.lit("")))
     spaced = F.when(lower.rlike(UNSPACED), F.regexp_replace(lower, UNSPACED, " $1 ")).otherwise(lower)
     return F.concat(F.lit(" "), F.regexp_replace(spaced, r"[^\p{L}\p{N}]+", " "), F.lit(" "))
@@ -39,7 +40,7 @@ def plain_words(text: Column) -> Column:
 
 def frequent_words(texts: DataFrame, text: str = "text") -> list[str]:
     """Words that stand out by their number in all the texts together, most frequent first."""
-    words = texts.select(F.explode(F.split(plain_words(F.col(text)), " +")).alias("word")).where("word <> ''")
+    words = texts.select(F.explode(F.split(plain_words(F.col(text)), " ")).alias("word")).where("word <> ''")
     top = words.groupBy("word").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "word").limit(COMMON).collect()
     return [r.word for r in top[:MOST_ANCHORS] if r.n >= OUTSTANDING * top[-1].n]
 
@@ -47,8 +48,9 @@ def frequent_words(texts: DataFrame, text: str = "text") -> list[str]:
 def _chosen_chains(stretch: Column) -> Column:
     """The least hash of every NEIGHBOURS neighbouring chains. It depends on nothing but their words."""
     chain = lambda words: lambda word, i: F.hash(F.concat_ws(" ", word, *(F.get(words, i + k) for k in range(1, CHAIN))))
-    chains = bind(F.split(F.trim(stretch), " +"), lambda words: F.transform(F.slice(words, 1, F.size(words) - (CHAIN - 1)), chain(words)))
-    return bind(chains, lambda c: F.transform(F.sequence(F.lit(1), F.size(c) - (NEIGHBOURS - 1)), lambda i: F.array_min(F.slice(c, i, NEIGHBOURS))))
+    chains = bind(F.split(F.trim(stretch), " "), lambda words: F.transform(F.slice(words, 1, F.size(words) - (CHAIN - 1)), chain(words)))
+    least = lambda c: lambda first, i: F.least(first, *(F.get(c, i + k) for k in range(1, NEIGHBOURS)))
+    return bind(chains, lambda c: F.transform(F.slice(c, 1, F.size(c) - (NEIGHBOURS - 1)), least(c)))
 
 
 def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
@@ -58,7 +60,7 @@ def signatures(text: Column, anchors: list[str] = ANCHORS) -> Column:
     well. In texts of anchors alone, these count as content. Null and empty texts have the hash of an empty chain.
     """
     least = CHAIN + NEIGHBOURS - 1
-    is_long = lambda part: (F.length(part) >= 2 * least - 1) & (F.size(F.split(F.trim(part), " +")) >= least)
+    is_long = lambda part: (F.length(part) >= 2 * least - 1) & (F.size(F.split(F.trim(part), " ")) >= least)
     chain = lambda all_of: lambda part, i: F.hash(F.substring_index(F.trim(F.concat_ws(" ", part, *(F.get(all_of, i + k) for k in range(1, CHAIN)))), " ", CHAIN))
     found = lambda all_of: F.concat(F.transform(all_of, chain(all_of)), F.flatten(F.transform(F.filter(all_of, is_long), _chosen_chains)))
     # The possessive ++ loops where + would recurse for each anchor of a long run and overflow the stack.
